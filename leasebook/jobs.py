@@ -112,3 +112,46 @@ def final_status(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     return ageing_report(spark, source_dir, month_end).select(
         K, "current_agent_id", "monthly_collection_status", "paidperiod", "paidperiod_ii", "payment_date_ii",
         "final_collection_interval", "report_reference_date", "final_collection_status")
+
+
+from leasebook.operators import audits as _audits
+
+
+def snapshot_gap_audit(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _audits.snapshot_gap_audit(s.snapshots, cal)
+
+
+def late_posting_audit(spark, source_dir) -> DataFrame:
+    return _audits.late_posting_audit(Sources(spark, source_dir).payments)
+
+
+def duplicate_payment_audit(spark, source_dir) -> DataFrame:
+    return _audits.duplicate_payment_audit(Sources(spark, source_dir).payments)
+
+
+def restatement_audit(spark, source_dir) -> DataFrame:
+    return _audits.restatement_audit(Sources(spark, source_dir).snapshots)
+
+
+def master_conflicts(spark, source_dir) -> DataFrame:
+    return _audits.master_conflicts(Sources(spark, source_dir).contracts)
+
+
+def created_date_mismatch_audit(spark, source_dir) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return _audits.created_date_mismatch_audit(s.payments, s.contracts)
+
+
+def forgiven_schedule_audit(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _audits.forgiven_schedule_audit(s.forgiven, s.contracts, cal)
+
+
+def snapshot_freshness_audit(spark, source_dir) -> DataFrame:
+    return _audits.snapshot_freshness_audit(Sources(spark, source_dir).snapshots)
+
+
+def paidperiod_reconciliation(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _audits.paidperiod_reconciliation(s.snapshots, s.payments, cal)
