@@ -155,3 +155,84 @@ def snapshot_freshness_audit(spark, source_dir) -> DataFrame:
 def paidperiod_reconciliation(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _audits.paidperiod_reconciliation(s.snapshots, s.payments, cal)
+
+
+from leasebook.operators import portfolio as _portfolio
+
+
+def agent_portfolio_summary(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _portfolio.agent_portfolio_summary(s.snapshots, s.contracts, cal)
+
+
+def portfolio_at_risk(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _portfolio.portfolio_at_risk(s.snapshots, s.contracts, cal)
+
+
+def customer_exposure(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _portfolio.customer_exposure(s.snapshots, cal)
+
+
+def collection_efficiency(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _portfolio.collection_efficiency(s.snapshots, s.contracts, s.payments, cal)
+
+
+def collections_by_agent(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _portfolio.collections_by_agent(s.payments, s.contracts, cal)
+
+
+def cure_rate(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _portfolio.cure_rate(s.snapshots, s.contracts, cal)
+
+
+def roll_rate_matrix(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _portfolio.roll_rate_matrix(s.snapshots, cal)
+
+
+def vintage_curve(spark, source_dir) -> DataFrame:
+    return _portfolio.vintage_curve(Sources(spark, source_dir).snapshots)
+
+
+def repeat_defaulters(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _portfolio.repeat_defaulters(s.snapshots, cal)
+
+
+def ownership_transfers(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _portfolio.ownership_transfers(s.snapshots, s.contracts, cal)
+
+
+def expected_collections_next_month(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    due = _schedule.due_dates(s.snapshots, s.contracts, s.forgiven, cal)
+    return _portfolio.expected_collections_next_month(due, s.snapshots, s.contracts, cal)
+
+
+def defaulter_worklist(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    arrears = _schedule.arrears_position(s.snapshots, s.contracts, cal)
+    return _portfolio.defaulter_worklist(arrears, s.snapshots, s.contracts, cal)
+
+
+def status_history(spark, source_dir) -> DataFrame:
+    return _portfolio.status_history(Sources(spark, source_dir).snapshots)
+
+
+def contract_ledger(spark, source_dir) -> DataFrame:
+    return _portfolio.contract_ledger(Sources(spark, source_dir).payments)
+
+
+def monthly_collections_trend(spark, source_dir) -> DataFrame:
+    return _portfolio.monthly_collections_trend(Sources(spark, source_dir).payments)
+
+
+def customer_payment_profile(spark, source_dir) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return _portfolio.customer_payment_profile(s.payments, s.snapshots)
