@@ -236,3 +236,36 @@ def monthly_collections_trend(spark, source_dir) -> DataFrame:
 def customer_payment_profile(spark, source_dir) -> DataFrame:
     s = Sources(spark, source_dir)
     return _portfolio.customer_payment_profile(s.payments, s.snapshots)
+
+
+from leasebook.operators import allocation as _allocation
+from leasebook.operators import graph as _graph
+from leasebook.operators import sketches as _sketches
+
+
+def approx_distinct_payers(spark, source_dir) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return _sketches.approx_distinct_payers(s.payments, s.contracts)
+
+
+def approx_deficit_quantiles(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _sketches.approx_deficit_quantiles(s.snapshots, s.contracts, cal)
+
+
+def heavy_hitter_contracts(spark, source_dir) -> DataFrame:
+    return _sketches.heavy_hitter_contracts(Sources(spark, source_dir).payments)
+
+
+def payment_audit_sample(spark, source_dir, month_end=DEFAULT_MONTH_END, seed=7) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _sketches.payment_audit_sample(s.payments, cal, seed)
+
+
+def device_reuse_components(spark, source_dir) -> DataFrame:
+    return _graph.device_reuse_components(Sources(spark, source_dir).snapshots)
+
+
+def payment_allocation_waterfall(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _allocation.payment_allocation_waterfall(s.snapshots, s.payments, cal)
