@@ -269,3 +269,32 @@ def device_reuse_components(spark, source_dir) -> DataFrame:
 def payment_allocation_waterfall(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _allocation.payment_allocation_waterfall(s.snapshots, s.payments, cal)
+
+
+from leasebook.plans import publish as _publish
+from leasebook.sources.storage import fresh_dir, source_tag, work_dir
+
+
+def ageing_report_staged(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _publish.ageing_report_staged(s, cal, fresh_dir(spark, "stages", source_tag(source_dir)))
+
+
+def ageing_publish(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _publish.ageing_publish(s, cal, work_dir(spark, "tables", source_tag(source_dir), "ageing"))
+
+
+def ageing_export(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _publish.ageing_export(s, cal, fresh_dir(spark, "exports", source_tag(source_dir), f"ageing-{month_end}"))
+
+
+def ageing_backfill(spark, source_dir, grace_month=DEFAULT_MONTH_END) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return _publish.ageing_backfill(s, work_dir(spark, "tables", source_tag(source_dir), "ageing_history"), grace_month)
+
+
+def grace_capture(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _publish.write_grace_table(s, cal, work_dir(spark, "tables", source_tag(source_dir), "grace"))

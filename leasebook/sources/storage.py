@@ -10,8 +10,9 @@ from pyspark.sql import SparkSession
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below ``spark.checkpoint.dir``, the shared location the cluster
-    names for checkpoints.  The setting must be present on the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    names for checkpoints (or the context's checkpoint folder when only that
+    was set).  One of them must be present."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
     return "/".join([root.rstrip("/"), "leasebook", *parts])
