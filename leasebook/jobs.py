@@ -298,3 +298,22 @@ def ageing_backfill(spark, source_dir, grace_month=DEFAULT_MONTH_END) -> DataFra
 def grace_capture(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _publish.write_grace_table(s, cal, work_dir(spark, "tables", source_tag(source_dir), "grace"))
+
+
+from leasebook.sources import loaders as _loaders
+
+
+def source_validation(spark, source_dir) -> DataFrame:
+    return _loaders.source_validation(Sources(spark, source_dir), fresh_dir(spark, "validated", source_tag(source_dir)))
+
+
+def payments_load(spark, source_dir) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return _loaders.payments_load(spark, s.path("payments"), work_dir(spark, "tables", source_tag(source_dir), "payments"))
+
+
+def snapshots_load(spark, source_dir) -> DataFrame:
+    s = Sources(spark, source_dir)
+    tag = source_tag(source_dir)
+    return _loaders.snapshots_load(spark, s.path("snapshots"), work_dir(spark, "tables", tag, "snapshots"),
+                                   fresh_dir(spark, "staging", tag, "snapshots"))

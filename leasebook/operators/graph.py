@@ -2,21 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasebook.sources.storage import work_dir
+from leasebook.sources.storage import ensure_checkpoint_dir
 
 K = "contract_number"
 c = F.col
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(work_dir(spark, "checkpoints"))
-
-
 def _star_edges(snapshots: DataFrame, attribute: str) -> DataFrame:
     """Links every contract sharing a value of ``attribute`` to the smallest
     contract with that value: n edges per group instead of n * n."""
@@ -36,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
     round changes no label.
     """
     spark = nodes.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").union(edges.select(c("dst").alias("src"), c("src").alias("dst"))).distinct()
     both = both.checkpoint()
     labels = nodes.select(c(K).alias("node"), c(K).alias("label")).checkpoint()

@@ -27,3 +27,10 @@ def source_tag(source_dir: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new folder name for one run's stage tables; nothing is ever reused."""
     return work_dir(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's reliable checkpoints at the shared folder."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(work_dir(spark, "checkpoints"))
