@@ -317,3 +317,88 @@ def snapshots_load(spark, source_dir) -> DataFrame:
     tag = source_tag(source_dir)
     return _loaders.snapshots_load(spark, s.path("snapshots"), work_dir(spark, "tables", tag, "snapshots"),
                                    fresh_dir(spark, "staging", tag, "snapshots"))
+
+
+from leasebook.streaming import feeds as _feeds
+
+
+def _feed(source_dir: str, table: str) -> _feeds.Feed:
+    return _feeds.Feed(folder=source_dir, pattern=f"{table}.parquet")
+
+
+def _place(spark, source_dir: str, name: str) -> _feeds.Place:
+    return _feeds.Place(work_dir(spark, "streams", source_tag(source_dir), name))
+
+
+def payment_stream_ingest(spark, source_dir) -> DataFrame:
+    return _feeds.payment_stream_ingest(spark, _feed(source_dir, "payments"), _place(spark, source_dir, "payments"))
+
+
+def stream_contract_month_totals(spark, source_dir) -> DataFrame:
+    return _feeds.stream_contract_month_totals(spark, _feed(source_dir, "payments"),
+                                               _place(spark, source_dir, "contract_month_totals"))
+
+
+def stream_agent_collections(spark, source_dir) -> DataFrame:
+    return _feeds.stream_agent_collections(spark, _feed(source_dir, "payments"), Sources(spark, source_dir).contracts,
+                                           _place(spark, source_dir, "agent_collections"))
+
+
+def stream_daily_collections(spark, source_dir) -> DataFrame:
+    return _feeds.stream_daily_collections(spark, _feed(source_dir, "payments"),
+                                           _place(spark, source_dir, "daily_collections"))
+
+
+def stream_late_arrivals(spark, source_dir) -> DataFrame:
+    return _feeds.stream_late_arrivals(spark, _feed(source_dir, "payments"), _place(spark, source_dir, "late_arrivals"))
+
+
+def stream_grace_capture(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _feeds.stream_grace_capture(spark, _feed(source_dir, "payments"), s.snapshots, cal,
+                                       _place(spark, source_dir, f"grace-{month_end}"))
+
+
+def stream_current_state(spark, source_dir) -> DataFrame:
+    return _feeds.stream_current_state(spark, _feed(source_dir, "snapshots"), _place(spark, source_dir, "current_state"))
+
+
+def stream_credit_alerts(spark, source_dir) -> DataFrame:
+    return _feeds.stream_credit_alerts(spark, _feed(source_dir, "snapshots"), _place(spark, source_dir, "credit_alerts"))
+
+
+from leasebook.operators import models as _models
+from leasebook.plans import summaries as _report_summaries
+
+
+def delinquency_markov_projection(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _models.delinquency_markov_projection(s.snapshots, cal)
+
+
+def delinquency_risk_model(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _models.delinquency_risk_model(s.snapshots, s.payments, cal)
+
+
+def collections_forecast(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _models.collections_forecast(s.payments, s.contracts, cal)
+
+
+def payment_anomaly_flags(spark, source_dir) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return _models.payment_anomaly_flags(s.payments, s.snapshots)
+
+
+def agent_incentive_payout(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _report_summaries.agent_incentive_payout(
+        _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace, cal))
+
+
+def final_status_summary(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _report_summaries.final_status_summary(
+        _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace, cal))
+
