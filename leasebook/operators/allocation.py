@@ -44,7 +44,7 @@ def _running_cash(pays: DataFrame) -> DataFrame:
 def payment_allocation_waterfall(snapshots: DataFrame, payments: DataFrame, cal: Calendar) -> DataFrame:
     """Per kept contract and instalment due by M: the day the running cash
     first covered it and how many days after its due date that was."""
-    st = (latest_state(snapshots, cal.month_end)
+    st = (latest_state(snapshots, cal.month_end, ["created_date", "tenure", "ltoperiod", "monthly_payment"])
           .where(label_is_not("tenure", OUTRIGHT) & (c("ltoperiod") > 0) & (c("monthly_payment") > 0)
                  & c("created_date").isNotNull())
           .select(K, "created_date", "monthly_payment",

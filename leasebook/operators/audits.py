@@ -136,7 +136,7 @@ def snapshot_freshness_audit(snapshots: DataFrame) -> DataFrame:
 def paidperiod_reconciliation(snapshots: DataFrame, payments: DataFrame, cal: Calendar) -> DataFrame:
     """Periods paid in the state at M against the periods the cash received
     by M covers."""
-    st = (latest_state(snapshots, cal.month_end)
+    st = (latest_state(snapshots, cal.month_end, ["tenure", "paidperiod", "full_initial_payment", "monthly_payment"])
           .where(label_is_not("tenure", OUTRIGHT) & c("paidperiod").isNotNull() & (c("monthly_payment") > 0))
           .select(K, "paidperiod", "full_initial_payment", "monthly_payment"))
     cash = (distinct_transactions(payments.where(is_cash() & (c("payment_date") < _day_after(cal.month_end))),

@@ -28,7 +28,7 @@ def grace_capture(payments: DataFrame, snapshots: DataFrame, cal: Calendar) -> D
     window = (ts >= _day_after(cal.month_end)) & (ts < _day_after(cal.grace_end))
     first = (distinct_transactions(payments.where(is_qualifying() & window), K, "payment_date")
              .groupBy(K).agg(F.to_date(F.min("payment_date")).alias("payment_date")))
-    at_g = latest_state(snapshots, cal.grace_end).select(K, periods_paid().alias("paidperiod"))
+    at_g = latest_state(snapshots, cal.grace_end, ["tenure", "status", "ltoperiod", "paidperiod"]).select(K, periods_paid().alias("paidperiod"))
     return first.join(at_g, K).select(K, "paidperiod", "payment_date")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leasebook.config import ACTIVE, LOST, OUTRIGHT, Calendar
 from leasebook.functions import cycles_elapsed, label_is, label_is_not, periods_paid
-from leasebook.sources import latest_state
+from leasebook.sources.state import states_on
 
 K = "contract_number"
 
@@ -66,13 +66,18 @@ def report_population(snapshots: DataFrame, contracts: DataFrame, cal: Calendar,
 
     The contract must not be Lost in its state at M, must be Active in its
     state at P and must have a financed master row created by M.  Adds
-    ``previous_paidperiod`` from the state at P.  Both states are grouped by
-    contract, so the join between them needs no further shuffle.
+    ``previous_paidperiod`` from the state at P.  Both states come from one
+    scan and one grouping by contract, so the result is hash-partitioned by
+    contract for the joins that follow.  Callers that inner-join the master
+    themselves pass ``require_master=False``.
     """
-    cur = latest_state(snapshots, cal.month_end).where(label_is_not("new_active_status", LOST))
-    prior = (latest_state(snapshots, cal.previous_end).where(label_is("new_active_status", ACTIVE))
-             .select(K, periods_paid().alias("previous_paidperiod")))
-    pop = cur.join(prior, K)
+    prior_cols = ["new_active_status", "tenure", "status", "ltoperiod", "paidperiod"]
+    st = states_on(snapshots, {"_m": cal.month_end, "_p": cal.previous_end}, {"_p": prior_cols})
+    m_cols = [n for n in snapshots.columns if n not in (K, "report_date", "loaded_at")]
+    prev = periods_paid("_p.tenure", "_p.status", "_p.ltoperiod", "_p.paidperiod")
+    pop = (st.where(label_is_not("_m.new_active_status", LOST) & label_is("_p.new_active_status", ACTIVE))
+           .select(K, F.lit(cal.month_end).alias("report_date"), *[F.col(f"_m.{n}").alias(n) for n in m_cols],
+                   F.col("_m.loaded_at").alias("loaded_at"), prev.alias("previous_paidperiod")))
     if not require_master:
         return pop
     return pop.join(financed_master(contracts, cal.month_end).select(K), K, "left_semi")

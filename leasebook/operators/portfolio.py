@@ -40,6 +40,9 @@ def _remaining():
     return F.when(gap < 0, F.lit(0)).otherwise(gap) * c("monthly_payment")
 
 
+_BALANCE = ["tenure", "status", "ltoperiod", "paidperiod", "monthly_payment", "days_deficit"]
+
+
 def _money_sum(col):
     return F.coalesce(F.sum(col), F.lit(0)).cast("decimal(18,2)")
 
@@ -47,7 +50,7 @@ def _money_sum(col):
 def agent_portfolio_summary(snapshots: DataFrame, contracts: DataFrame, cal: Calendar) -> DataFrame:
     """Per agent at M: financed contracts held, paid off, lost, out of credit
     and the remaining financed balance."""
-    st = latest_state(snapshots, cal.month_end).where(_financed())
+    st = latest_state(snapshots, cal.month_end, _BALANCE + ["new_active_status"]).where(_financed())
     j = st.join(_agents(contracts), K)
     return (j.groupBy("current_agent_id")
             .agg(F.count(F.lit(1)).alias("contracts"),
@@ -60,7 +63,7 @@ def agent_portfolio_summary(snapshots: DataFrame, contracts: DataFrame, cal: Cal
 def portfolio_at_risk(snapshots: DataFrame, contracts: DataFrame, cal: Calendar) -> DataFrame:
     """Outstanding financed balance per district and the share of it on
     accounts more than 30, 60 and 90 days out of credit."""
-    st = (latest_state(snapshots, cal.month_end)
+    st = (latest_state(snapshots, cal.month_end, _BALANCE)
           .where(_financed() & _open_account() & c("ltoperiod").isNotNull() & c("paidperiod").isNotNull()
                  & c("monthly_payment").isNotNull())
           .withColumn("_out", _remaining()))
@@ -80,7 +83,7 @@ def portfolio_at_risk(snapshots: DataFrame, contracts: DataFrame, cal: Calendar)
 def customer_exposure(snapshots: DataFrame, cal: Calendar) -> DataFrame:
     """Per customer at M: contracts held, financed ones, remaining balance and
     whether any financed account is out of credit."""
-    st = latest_state(snapshots, cal.month_end)
+    st = latest_state(snapshots, cal.month_end, _BALANCE + ["client_number"])
     fin_open = _financed() & _open_account()
     return (st.groupBy("client_number")
             .agg(F.count(F.lit(1)).alias("contracts"), F.count(F.when(_financed(), 1)).alias("financed"),
@@ -91,7 +94,7 @@ def customer_exposure(snapshots: DataFrame, cal: Calendar) -> DataFrame:
 def collection_efficiency(snapshots: DataFrame, contracts: DataFrame, payments: DataFrame, cal: Calendar) -> DataFrame:
     """Per district: instalments billable in the month against qualifying cash
     booked in it.  Cash is summed per contract before the district join."""
-    billable = (latest_state(snapshots, cal.month_end)
+    billable = (latest_state(snapshots, cal.month_end, ["tenure", "status", "new_active_status", "monthly_payment"])
                 .where(_financed() & _open_account() & label_is_not("new_active_status", LOST))
                 .select(K, "monthly_payment"))
     cash = (distinct_transactions(payments.where(is_qualifying() & (c("report_date") == F.lit(cal.month_end))),
@@ -121,9 +124,9 @@ def collections_by_agent(payments: DataFrame, contracts: DataFrame, cal: Calenda
 def cure_rate(snapshots: DataFrame, contracts: DataFrame, cal: Calendar) -> DataFrame:
     """Per district: financed accounts out of credit at P and how many have
     credit again (or are paid off) at M."""
-    start = (latest_state(snapshots, cal.previous_end)
+    start = (latest_state(snapshots, cal.previous_end, ["tenure", "status", "days_deficit"])
              .where(_financed() & _open_account() & (c("days_deficit") <= 0)).select(K))
-    now = latest_state(snapshots, cal.month_end).select(
+    now = latest_state(snapshots, cal.month_end, ["status", "days_deficit"]).select(
         K, ((c("days_deficit") > 0) | label_is("status", PAIDOFF)).alias("_cured"))
     j = start.join(now, K, "left").join(_districts(contracts), K, "left")
     return (j.groupBy("customer_district")
@@ -141,15 +144,16 @@ def credit_bucket():
 
 def roll_rate_matrix(snapshots: DataFrame, cal: Calendar) -> DataFrame:
     """Movement of financed contracts between credit buckets from P to M."""
-    p = latest_state(snapshots, cal.previous_end).select(K, credit_bucket().alias("from_bucket"))
-    m = latest_state(snapshots, cal.month_end).where(_financed()).select(K, credit_bucket().alias("to_bucket"))
+    p = latest_state(snapshots, cal.previous_end, ["status", "days_deficit"]).select(K, credit_bucket().alias("from_bucket"))
+    m = latest_state(snapshots, cal.month_end, ["tenure", "status", "days_deficit"]).where(_financed()).select(K, credit_bucket().alias("to_bucket"))
     g = p.join(m, K).groupBy("from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("contracts"))
     return g.withColumn("share", (c("contracts") / F.sum("contracts").over(Window.partitionBy("from_bucket"))).cast("double"))
 
 
 def vintage_curve(snapshots: DataFrame) -> DataFrame:
     """Per creation month and report date, the share of financed contracts paid up."""
-    st = latest_state(snapshots).where(_financed() & c("created_date").isNotNull() & c("ltoperiod").isNotNull())
+    st = (latest_state(snapshots, columns=["created_date", "tenure", "status", "ltoperiod", "paidperiod"])
+          .where(_financed() & c("created_date").isNotNull() & c("ltoperiod").isNotNull()))
     due = F.least(cycles_elapsed("created_date", "report_date") + 1, c("ltoperiod"))
     paid = F.when(label_is("status", PAIDOFF), c("ltoperiod")).otherwise(c("paidperiod"))
     v = st.select(F.trunc("created_date", "month").alias("vintage"), "report_date", (paid >= due).alias("_up"))
@@ -164,7 +168,8 @@ def repeat_defaulters(snapshots: DataFrame, cal: Calendar, months: int = 6, thre
     """Financed contracts out of credit at ``threshold`` or more of the last
     ``months`` month ends up to M."""
     dates = [cal.months_back(i) for i in range(months)]
-    st = latest_state(snapshots.where(c("report_date").isin(*[F.lit(d) for d in dates])))
+    st = latest_state(snapshots.where(c("report_date").isin(*[F.lit(d) for d in dates])),
+                      columns=["tenure", "status", "days_deficit"])
     out = st.where(_financed() & _open_account() & (c("days_deficit") <= 0))
     return (out.groupBy(K)
             .agg(F.count(F.lit(1)).cast("int").alias("months_out"), F.min("report_date").alias("first_out"),
@@ -174,11 +179,12 @@ def repeat_defaulters(snapshots: DataFrame, cal: Calendar, months: int = 6, thre
 
 def ownership_transfers(snapshots: DataFrame, contracts: DataFrame, cal: Calendar) -> DataFrame:
     """Financed contracts that completed their term during the month."""
-    m = (latest_state(snapshots, cal.month_end)
+    m = (latest_state(snapshots, cal.month_end, ["tenure", "status", "ltoperiod", "paidperiod", "monthly_payment",
+                                                 "last_status_update"])
          .where(_financed() & (c("ltoperiod") > 0) & (periods_paid() >= c("ltoperiod")))
          .select(K, "ltoperiod", "monthly_payment", F.to_date("last_status_update").alias("completed_on")))
     paid_p = periods_paid()
-    done_before = (latest_state(snapshots, cal.previous_end)
+    done_before = (latest_state(snapshots, cal.previous_end, ["tenure", "status", "ltoperiod", "paidperiod"])
                    .where(paid_p.isNotNull() & ~F.coalesce(paid_p < c("ltoperiod"), F.lit(False))).select(K))
     district = contracts.groupBy(K).agg(F.min("customer_district").alias("customer_district"))
     return (m.join(done_before, K, "left_anti").join(district, K, "left")
@@ -189,8 +195,8 @@ def expected_collections_next_month(due: DataFrame, snapshots: DataFrame, contra
                                     cal: Calendar) -> DataFrame:
     """Instalment value falling due in the month after M, per district, from
     the due-date rows of the report population."""
-    st = latest_state(snapshots, cal.month_end).where(_open_account() & c("monthly_payment").isNotNull()) \
-        .select(K, "monthly_payment")
+    st = (latest_state(snapshots, cal.month_end, ["status", "monthly_payment"])
+          .where(_open_account() & c("monthly_payment").isNotNull()).select(K, "monthly_payment"))
     nxt = c("next_exp_payment_date")
     rows = due.where((nxt > F.lit(cal.month_end)) & (nxt <= F.lit(cal.next_month_end))).join(st, K)
     return (rows.join(_districts(contracts), K, "left").groupBy("customer_district")
@@ -200,7 +206,8 @@ def expected_collections_next_month(due: DataFrame, snapshots: DataFrame, contra
 def defaulter_worklist(arrears: DataFrame, snapshots: DataFrame, contracts: DataFrame, cal: Calendar,
                        size: int = 20) -> DataFrame:
     """Per agent, the ``size`` reported contracts with the largest arrears value."""
-    mp = latest_state(snapshots, cal.month_end).where(c("monthly_payment").isNotNull()).select(K, "monthly_payment")
+    mp = (latest_state(snapshots, cal.month_end, ["monthly_payment"]).where(c("monthly_payment").isNotNull())
+          .select(K, "monthly_payment"))
     owed = (arrears.where(c("owed_period") > 0).join(mp, K)
             .select(K, "owed_period", (c("owed_period") * c("monthly_payment")).cast("decimal(18,2)").alias("arrears_value")))
     agents = financed_master(contracts, cal.month_end).select(K, "current_agent_id").distinct()
@@ -211,7 +218,7 @@ def defaulter_worklist(arrears: DataFrame, snapshots: DataFrame, contracts: Data
 
 def status_history(snapshots: DataFrame) -> DataFrame:
     """Spells of unchanged account status and activity per contract."""
-    st = latest_state(snapshots).select(K, "report_date", F.upper(F.trim("status")).alias("status"),
+    st = latest_state(snapshots, columns=["status", "new_active_status"]).select(K, "report_date", F.upper(F.trim("status")).alias("status"),
                                         F.upper(F.trim("new_active_status")).alias("activity"))
     w = Window.partitionBy(K).orderBy("report_date")
     prev_s, prev_a = F.lag("status").over(w), F.lag("activity").over(w)

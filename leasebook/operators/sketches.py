@@ -38,7 +38,7 @@ def approx_deficit_quantiles(snapshots: DataFrame, contracts: DataFrame, cal: Ca
     district over open financed accounts at M; the account count is exact.
     ``percentile_approx`` returns observed values with rank error at most
     1/``accuracy`` of the group."""
-    st = (latest_state(snapshots, cal.month_end)
+    st = (latest_state(snapshots, cal.month_end, ["tenure", "status", "days_deficit"])
           .where(label_is_not("tenure", OUTRIGHT) & label_is_not("status", PAIDOFF) & c("days_deficit").isNotNull())
           .select(K, (-c("days_deficit")).alias("_x")))
     j = st.join(contracts.select(K, "customer_district").distinct(), K, "left")

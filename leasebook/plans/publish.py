@@ -41,7 +41,7 @@ def ageing_report_staged(src: Sources, cal: Calendar, stage_dir: str) -> DataFra
                         f"{stage_dir}/base")
     with_grace = _write_stage(merge_grace(base, src.grace, "staged"), f"{stage_dir}/with_grace")
     log = _write_stage(status.with_final_columns(with_grace, cal), f"{stage_dir}/repayment_log")
-    at_m = latest_state(src.snapshots, cal.month_end).select(K, "status")
+    at_m = latest_state(src.snapshots, cal.month_end, ["status"]).select(K, "status")
     final = (log.where(c(PARTITION) == F.lit(cal.grace_end)).join(at_m, K)
              .withColumn("own_status", status.ownership()).select(*AGEING_COLUMNS))
     _write_stage(final, f"{stage_dir}/ageing")
