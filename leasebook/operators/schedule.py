@@ -96,7 +96,7 @@ def due_dates(snapshots: DataFrame, contracts: DataFrame, forgiven: DataFrame, c
     return with_due_dates(df, cal).select(K, "exp_payment_date", "next_exp_payment_date")
 
 
-# Population shared by the keyed oracles below: the state on a date is the row
+# Population shared by the keyed SQL statements below: the state on a date is the row
 # loaded last; labels are trimmed and lower-cased.
 STATE_SQL = """
 WITH st AS (
