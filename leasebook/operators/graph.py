@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasebook.sources.storage import ensure_checkpoint_dir
+from leasebook.sources.storage import fresh_dir
 
 K = "contract_number"
 c = F.col
@@ -25,24 +25,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
 
     Rounds of min-label propagation over the undirected edges, each followed
     by one pointer-jumping step (a node adopts its label's label), which
-    shortens long chains quickly.  Each round is checkpointed to the cluster's
-    checkpoint folder so the lineage stays short, and the loop stops when a
-    round changes no label.
+    shortens long chains quickly.  Every round is written once as a table in
+    a new folder under the cluster's checkpoint folder, together with a flag
+    telling whether the node's label changed; reading it back cuts the
+    lineage, and the loop stops when a round changes no label.
     """
     spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    root = fresh_dir(spark, "components")
     both = edges.select("src", "dst").union(edges.select(c("dst").alias("src"), c("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select(c(K).alias("node"), c(K).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    both.write.parquet(f"{root}/edges")
+    both = spark.read.parquet(f"{root}/edges")
+    labels = nodes.select(c(K).alias("node"), c(K).alias("label"))
+    for i in range(max_rounds):
         offered = both.join(labels, both.dst == labels.node).select(c("src").alias("node"), "label")
         best = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.alias("a").join(best.alias("b"), c("a.label") == c("b.node"), "left") \
-            .select(c("a.node").alias("node"), F.least(c("a.label"), F.coalesce(c("b.label"), c("a.label"))).alias("label"))
-        hop = hop.checkpoint()
-        changed = hop.join(labels, "node").where(hop.label != labels.label).limit(1).count()
-        labels = hop
-        if changed == 0:
+        hop = (best.alias("a").join(best.alias("b"), c("a.label") == c("b.node"), "left")
+               .select(c("a.node").alias("node"),
+                       F.least(c("a.label"), F.coalesce(c("b.label"), c("a.label"))).alias("label")))
+        step = hop.join(labels.select("node", c("label").alias("_old")), "node", "left") \
+            .withColumn("changed", ~c("label").eqNullSafe(c("_old"))).drop("_old")
+        step.write.parquet(f"{root}/round-{i:03d}")
+        written = spark.read.parquet(f"{root}/round-{i:03d}")
+        labels = written.select("node", "label")
+        if written.where(c("changed")).limit(1).count() == 0:
             break
     return labels
 

@@ -20,18 +20,23 @@ class Sources:
 
     ``root`` is a folder holding one Parquet dataset per table, named
     ``<table>.parquet``; ``paths`` overrides the location of single tables.
-    Frames are read lazily, so a job only scans what it uses.
+    Frames are lazy, so a job only scans what it uses; each table's frame is
+    built once per ``Sources`` and reused, which saves repeated file listing
+    and analysis when a job reads a table several times.
     """
 
     spark: SparkSession
     root: str
     paths: dict = field(default_factory=dict)
+    _frames: dict = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
         return self.paths.get(name, f"{self.root.rstrip('/')}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.path(name), name)
+        if name not in self._frames:
+            self._frames[name] = read_input(self.spark, self.path(name), name)
+        return self._frames[name]
 
     @property
     def snapshots(self) -> DataFrame:
