@@ -402,3 +402,9 @@ def final_status_summary(spark, source_dir, month_end=DEFAULT_MONTH_END) -> Data
     return _report_summaries.final_status_summary(
         _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace, cal))
 
+
+
+def incentive_cash_gap(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _report_summaries.incentive_cash_gap(
+        _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace, cal))

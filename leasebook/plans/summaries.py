@@ -26,3 +26,19 @@ def final_status_summary(ageing: DataFrame) -> DataFrame:
     return (ageing.groupBy("customer_district", "final_collection_status")
             .agg(F.count_distinct("contract_number").alias("contracts"), F.count(F.lit(1)).alias("rows"),
                  F.coalesce(F.sum("monthly_payment"), F.lit(0)).cast("decimal(18,2)").alias("instalment_value")))
+
+
+def incentive_cash_gap(ageing: DataFrame) -> DataFrame:
+    """Reported rows whose incentive-eligible collection exceeds the cash
+    booked for the contract in the month, with the gap, for payout review.
+
+    A single payment earns the whole instalment whatever its size, and a
+    prepaid instalment counts without new cash, so the incentive can exceed
+    the money received; rows without any cash this month count their whole
+    incentive as the gap."""
+    cash = F.coalesce(c("total_charged_amount"), F.lit(0)).cast("decimal(18,2)")
+    gap = (c("total_incentive_collection") - cash).cast("decimal(18,2)")
+    return (ageing.where(c("total_incentive_collection") > cash)
+            .select("contract_number", "current_agent_id", "tm_name", "customer_district", "monthly_payment",
+                    "payment_count", cash.alias("cash_booked"), "total_incentive_collection",
+                    gap.alias("gap"), "current_payment_status", "final_collection_status"))

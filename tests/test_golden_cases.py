@@ -157,3 +157,12 @@ def test_population_exclusions(spark):
     assert len(rows) == 1 and rows[0].customer_name is None
     two_grace = inputs[4].unionByName(spark.createDataFrame([("LC0000000001", 5, D(2025, 4, 2)), ("LC0000000001", 6, D(2025, 4, 3))], GRACE))
     assert ageing_report(snaps, masters, inputs[2], inputs[3], two_grace, Calendar(M)).count() == 2
+
+
+def test_incentive_cash_gap_flags_single_small_payment(spark):
+    from leasebook.plans.summaries import incentive_cash_gap
+
+    inputs = build_inputs(spark, {"T12": CASES["T12"], "T1": CASES["T1"]})
+    rows = incentive_cash_gap(ageing_report(*inputs, Calendar(M))).collect()
+    # T12 pays 40 once and earns the full instalment of 100; T1 pays exactly 100.
+    assert [(r.cash_booked, r.total_incentive_collection, r.gap) for r in rows] == [(40, 100, 60)]
