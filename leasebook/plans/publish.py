@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 from leasebook.config import Calendar
 from leasebook.operators import status
 from leasebook.operators.grace import grace_capture
+from leasebook.operators.payments import contract_month_facts
 from leasebook.plans.report import AGEING_COLUMNS, ageing_report, incentive_base, merge_grace
 from leasebook.sources import Sources, latest_state
+from leasebook.sources.storage import fresh_dir
 
 K = "contract_number"
 c = F.col
@@ -103,14 +105,22 @@ def ageing_backfill(src: Sources, table_path: str, grace_month: _dt.date | None
 
     The given grace table belongs to ``grace_month``; other months use a
     grace table rebuilt from payments and the snapshots at their grace end.
+    The payment history is reduced once to per-contract monthly facts, which
+    are written to a new folder under the shared checkpoint folder and read
+    by every month, instead of aggregating all transactions once per month.
     Each month is its own job writing its own partition, so a restarted
     backfill can rerun any month without touching the others.
     """
-    schema = ageing_schema(src.spark)
+    spark = src.spark
+    schema = ageing_schema(spark)
+    facts_path = fresh_dir(spark, "month_facts")
+    contract_month_facts(src.payments).write.parquet(facts_path)
+    facts = spark.read.parquet(facts_path)
     for m in months or reportable_months(src.snapshots):
         cal = Calendar(m)
         grace = src.grace if m == grace_month else grace_capture(src.payments, src.snapshots, cal)
-        publish_monthly(ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, grace, cal), table_path)
+        publish_monthly(ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, grace, cal,
+                                      month_facts=facts), table_path)
     return src.spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
 
 

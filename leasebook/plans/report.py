@@ -42,12 +42,13 @@ _CLASSIFIED = BASE_COLUMNS[:32]
 
 
 def contract_facts(snapshots: DataFrame, contracts: DataFrame, payments: DataFrame,
-                   forgiven: DataFrame, cal: Calendar) -> DataFrame:
+                   forgiven: DataFrame, cal: Calendar, month_facts: DataFrame | None = None) -> DataFrame:
     """One wide row per reported contract, master row, payment group and
-    anniversary.  All joins are equi-joins on the contract number."""
+    anniversary.  All joins are equi-joins on the contract number.  A stored
+    ``contract_month_facts`` table may replace the raw payments."""
     pop = report_population(snapshots, contracts, cal, require_master=False)
     profile = contract_profile(contracts, cal)
-    summary = payment_summary(payments, contracts, cal).drop("created_date")
+    summary = payment_summary(payments, contracts, cal, month_facts).drop("created_date")
     anniversaries = (forgiven.select(c("contractNumber").alias(K), "new_anniversary_date").distinct()
                      .withColumn("is_forgiven", F.lit(True)))
     df = (pop.join(profile, K).join(summary, K, "left").join(anniversaries, K, "left"))
@@ -87,10 +88,12 @@ def incentive_base_from_facts(facts: DataFrame, cal: Calendar, keep_status: bool
 
 
 def incentive_base(snapshots: DataFrame, contracts: DataFrame, payments: DataFrame,
-                   forgiven: DataFrame, cal: Calendar, keep_status: bool = False) -> DataFrame:
+                   forgiven: DataFrame, cal: Calendar, keep_status: bool = False,
+                   month_facts: DataFrame | None = None) -> DataFrame:
     """The 41-column base table: periods, due dates, payment facts, collection
     amounts and the month-end delay bucket."""
-    return incentive_base_from_facts(contract_facts(snapshots, contracts, payments, forgiven, cal), cal, keep_status)
+    facts = contract_facts(snapshots, contracts, payments, forgiven, cal, month_facts)
+    return incentive_base_from_facts(facts, cal, keep_status)
 
 
 def merge_grace(base: DataFrame, grace: DataFrame, variant: str = "cte") -> DataFrame:
@@ -101,13 +104,14 @@ def merge_grace(base: DataFrame, grace: DataFrame, variant: str = "cte") -> Data
 
 
 def ageing_report(snapshots: DataFrame, contracts: DataFrame, payments: DataFrame, forgiven: DataFrame,
-                  grace: DataFrame, cal: Calendar, variant: str = "cte") -> DataFrame:
+                  grace: DataFrame, cal: Calendar, variant: str = "cte",
+                  month_facts: DataFrame | None = None) -> DataFrame:
     """The 48-column ageing report as one plan.
 
     The population is built from each contract's state at M, so every row
     already matches the snapshot at M and its ``status`` is carried through
     instead of joining the snapshots a sixth time.
     """
-    base = incentive_base(snapshots, contracts, payments, forgiven, cal, keep_status=True)
+    base = incentive_base(snapshots, contracts, payments, forgiven, cal, keep_status=True, month_facts=month_facts)
     df = status.with_final_columns(merge_grace(base, grace, variant), cal)
     return df.withColumn("own_status", status.ownership()).select(*AGEING_COLUMNS)

@@ -94,3 +94,14 @@ def test_export_round_trip_keeps_types_and_nulls(spark, small_dir):
     direct = jobs.ageing_report(spark, small_dir)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in direct.schema]
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+
+
+def test_backfill_month_matches_the_single_month_report(spark, small_dir):
+    src = Sources(spark, small_dir)
+    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
+    cal = Calendar()
+    hist = publish.ageing_backfill(src, table, grace_month=cal.month_end, months=[cal.previous_end, cal.month_end])
+    march = hist.where(F.col("report_reference_date") == F.lit(cal.grace_end))
+    direct = jobs.ageing_report(spark, small_dir)
+    assert march.exceptAll(direct).count() == 0 and direct.exceptAll(march).count() == 0
+    assert hist.select("report_reference_date").distinct().count() == 2
