@@ -105,3 +105,19 @@ def test_backfill_month_matches_the_single_month_report(spark, small_dir):
     direct = jobs.ageing_report(spark, small_dir)
     assert march.exceptAll(direct).count() == 0 and direct.exceptAll(march).count() == 0
     assert hist.select("report_reference_date").distinct().count() == 2
+
+
+def test_anomaly_flags_follow_their_rules(spark, sf_dir):
+    rows = jobs.payment_anomaly_flags(spark, sf_dir).collect()
+    assert all(r.reasons for r in rows)
+    timing = {r.transaction_id for r in rows if r.timing_flag}
+    _, late = duck("""SELECT DISTINCT transaction_id FROM payments
+                      WHERE posted_at > payment_date + INTERVAL 7 DAY OR posted_at < payment_date""", sf_dir)
+    _, boundary = duck("""SELECT DISTINCT transaction_id FROM payments
+                          WHERE date_diff('hour', payment_date, posted_at) = 168
+                             OR date_diff('hour', payment_date, posted_at) = 0""", sf_dir)
+    assert {t for (t,) in late} - {t for (t,) in boundary} <= timing <= {t for (t,) in late} | {t for (t,) in boundary}
+    _, non_positive = duck("""SELECT DISTINCT transaction_id FROM payments WHERE amount <= 0
+                              AND lower(trim(payment_classification)) IN ('repayment', 'check')""", sf_dir)
+    assert {t for (t,) in non_positive} <= {r.transaction_id for r in rows if r.amount_flag}
+    assert len(rows) < 0.05 * Sources(spark, sf_dir).payments.count()
