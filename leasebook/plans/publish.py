@@ -50,9 +50,15 @@ def ageing_report_staged(src: Sources, cal: Calendar, stage_dir: str) -> DataFra
     return spark.read.parquet(f"{stage_dir}/ageing")
 
 
+_AGEING_SCHEMA: list[T.StructType] = []
+
+
 def ageing_schema(spark: SparkSession) -> T.StructType:
-    """Schema of the 48 report columns, taken from the plan without running it."""
-    return ageing_report(*_empty_inputs(spark), Calendar()).schema
+    """Schema of the 48 report columns, taken once per process from the plan
+    over empty inputs, without running it."""
+    if not _AGEING_SCHEMA:
+        _AGEING_SCHEMA.append(ageing_report(*_empty_inputs(spark), Calendar()).schema)
+    return _AGEING_SCHEMA[0]
 
 
 def _empty_inputs(spark: SparkSession):
