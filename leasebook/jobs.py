@@ -99,30 +99,21 @@ def ageing_report(spark, source_dir, month_end=DEFAULT_MONTH_END, variant="cte")
 
 def repayment_status(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     """Per reported row: the inputs of the nine rules and the status they give."""
-    return incentive_base(spark, source_dir, month_end).select(
-        K, "current_agent_id", "expected_paidperiod", "previous_paidperiod", "paidperiod", "payment_count",
-        "exp_payment_date", "payment_date", "previous_payment_date", "days_deficit", "current_payment_status")
+    return incentive_base(spark, source_dir, month_end).select(*_report.REPAYMENT_STATUS_COLUMNS)
 
 
 def collection_amounts(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     """Per reported row: value paid ahead, new advance, this month's instalment
     collected now or earlier, arrears recovered, incentive and interval."""
-    return incentive_base(spark, source_dir, month_end).select(
-        K, "current_agent_id", "monthly_payment", "payment_count", "total_charged_amount", "total_advance",
-        "cur_advance_count", "current_for_advance", "curr_month_collection", "prev_collection_curr_month",
-        "overdue_payment", "total_incentive_collection", "collection_interval")
+    return incentive_base(spark, source_dir, month_end).select(*_report.COLLECTION_AMOUNT_COLUMNS)
 
 
 def monthly_status(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
-    return incentive_base(spark, source_dir, month_end).select(
-        K, "current_agent_id", "current_payment_status", "advanced_status", "collection_interval",
-        "exp_payment_date", "payment_date", "monthly_collection_status")
+    return incentive_base(spark, source_dir, month_end).select(*_report.MONTHLY_STATUS_COLUMNS)
 
 
 def final_status(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
-    return ageing_report(spark, source_dir, month_end).select(
-        K, "current_agent_id", "monthly_collection_status", "paidperiod", "paidperiod_ii", "payment_date_ii",
-        "final_collection_interval", "report_reference_date", "final_collection_status")
+    return ageing_report(spark, source_dir, month_end).select(*_report.FINAL_STATUS_COLUMNS)
 
 
 def snapshot_gap_audit(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
