@@ -2,21 +2,31 @@
 repeated keys.
 
 Where a job's answer does not depend on which of two rows loaded at the same
-instant is taken, it must equal its SQL statement; the others must run."""
+instant is taken, it must equal its SQL statement.  Jobs keyed by contract
+that do depend on it must equal it on every contract without such a tie;
+the rest must run."""
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from leasebook import jobs
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 from tests.test_against_sql import CASES
 
 # Jobs whose answer depends on the choice between distinct snapshot rows that
-# share a loaded_at; that choice is free, so only a run is required.
+# share a loaded_at; that choice is free.
 TIE_DEPENDENT = {"ageing_variant_diff", "agent_portfolio_summary", "arrears_position", "collection_efficiency",
                  "customer_exposure", "grace_merge", "portfolio_at_risk", "snapshots_load", "status_history",
-                 "vintage_curve"}
+                 "vintage_curve", "ageing_report", "incentive_base", "repayment_status", "collection_amounts",
+                 "monthly_status", "final_status", "final_status_summary"}
+
+# Of those, the ones keyed by contract are still compared on every contract
+# without a tie.
+PER_CONTRACT = sorted({"ageing_variant_diff", "arrears_position", "grace_merge", "snapshots_load", "status_history",
+                       "ageing_report", "incentive_base", "repayment_status", "collection_amounts",
+                       "monthly_status", "final_status"})
 
 RUN_ONLY = ["ageing_report", "ageing_report_staged", "incentive_base", "repayment_status", "collection_amounts",
             "monthly_status", "final_status", "agent_incentive_payout", "final_status_summary",
@@ -37,7 +47,19 @@ def test_odd_rows_match_sql(spark, odd_dir, name):
     assert_same(job(spark, odd_dir), sql, odd_dir)
 
 
-@pytest.mark.parametrize("name", sorted(TIE_DEPENDENT) + RUN_ONLY)
+@pytest.mark.parametrize("name", PER_CONTRACT)
+def test_odd_rows_match_sql_without_ties(spark, odd_dir, name):
+    _, tied = duck("""SELECT DISTINCT contract_number FROM (SELECT DISTINCT * FROM snapshots)
+                      GROUP BY contract_number, report_date, loaded_at HAVING count(*) > 1""", odd_dir)
+    tied = sorted(t for (t,) in tied)
+    assert tied
+    job, sql = CASES[name]
+    listed = ", ".join(f"'{t}'" for t in tied)
+    df = job(spark, odd_dir).where(~F.col("contract_number").isin(tied))
+    assert_same(df, f"SELECT * FROM ({sql}) AS r WHERE contract_number NOT IN ({listed})", odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(TIE_DEPENDENT | set(RUN_ONLY)))
 def test_odd_rows_run(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert df.count() >= 0
