@@ -15,6 +15,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -92,6 +93,12 @@ class Encoder:
         return self.ids[at], np.diff(ends[np.concatenate([[0], np.cumsum([len(p) for p in cut])])])
 
 
+@lru_cache(1)
+def encoder_of(tokenizer_file: str) -> Encoder:
+    """One encoder per Python worker, so its pieces stay known from task to task."""
+    return Encoder(tokenizer_file)
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
     """Ids and texts in groups of bounded total length; one text is never cut."""
     ids, texts, length = [], [], 0
@@ -159,7 +166,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         writer = None
         for doc_ids, texts in _chunks(batches):
             if writer is None:
-                encoder, name = Encoder(tokenizer_file), f"{uuid.uuid4().hex}"
+                encoder, name = encoder_of(tokenizer_file), uuid.uuid4().hex
                 store.create_dir(root, recursive=True)
                 sink = store.open_output_stream(f"{root}/{name}.sequences.arrow")
                 writer, listed = ShardWriter(sink, encoder.dtype, sequence_length), []
@@ -181,7 +188,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
             yield pa.record_batch({"path": [f"{folder}/{name}"], "first_doc_id": listed[0].column(0)[:1],
                                    "n_documents": [sum(map(len, listed))], "n_tokens": [writer.total]})
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     return saved(ordered.mapInArrow(write, "path string, first_doc_id long, n_documents long, n_tokens long"), "shards")
 
 
