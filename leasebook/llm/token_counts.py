@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -96,11 +97,17 @@ class PairMerger:
         return np.diff(np.concatenate([[0], np.cumsum(tokens)])[np.concatenate([[0], np.cumsum(sizes)])])
 
 
+@lru_cache(1)
+def merger_of(tokenizer_file: str) -> PairMerger:
+    """One merger per Python worker, so its counts stay known from task to task."""
+    return PairMerger(tokenizer_file)
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit (more than ``limit`` tokens) of
     every row of ``docs`` (doc_id, text).  A null text has no bytes and no tokens."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = PairMerger(tokenizer_file)
+        merger = merger_of(tokenizer_file)
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, len(batch), 1000)):
                 texts = [text or b"" for text in part.column(1).cast(pa.binary()).to_pylist()]
