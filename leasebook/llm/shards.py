@@ -57,12 +57,12 @@ def byte_shards(docs: DataFrame, shards: int | None = None, target_bytes: int |
     dimensions = metadata(docs)
     points = saved(docs.select(
         "doc_id", (F.octet_length(raw) + 1).cast("long").alias("size"), F.crc32(raw).alias("text_crc32"),
-        spread(raw, 1 << TEXT).cast("long").alias("text_hash"), *(d.alias(f"at_{name}") for name, d in dimensions.items())), "points")
+        spread(raw, 1 << TEXT).cast("long").alias("text_hash"), F.lit(0).alias("node"), *(d.alias(f"at_{name}") for name, d in dimensions.items())), "points")
     total, = points.agg(F.sum("size")).first()
     leaves = shards or max(1, -(-(total or 0) // target_bytes))
     at = [f"at_{name}" for name in dimensions]
     whole = points.agg(*(F.max(x) - F.min(x) for x in at)).first()
-    points = points.withColumn("node", F.lit(0)).withColumn("leaves", F.lit(leaves))
+    points = points.withColumn("leaves", F.lit(leaves))
     while leaves > 1:
         # Nodes are few: there are no more of them than shards.
         boxes = points.where("leaves > 1").groupBy("node", "leaves").agg(
