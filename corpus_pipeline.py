@@ -45,7 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares."""
     copies = mixture(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
     repeated = copies.select(F.col("doc_id").alias("id"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return docs.join(saved(repeated.select("id"), "copies"), F.col("doc_id").eqNullSafe(F.col("id"))).select(
+    # The list grows with the documents, so it is never broadcast.
+    return docs.join(saved(repeated.select("id"), "copies").hint("merge"), F.col("doc_id").eqNullSafe(F.col("id"))).select(
         *(docs[f"`{name}`"] for name in docs.columns))
 
 
