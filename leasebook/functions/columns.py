@@ -23,9 +23,14 @@ def _lit_date(d) -> Column:
     return F.lit(d) if isinstance(d, _dt.date) else _col(d)
 
 
+def trimmed(c) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.trim(_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def label(c) -> Column:
-    """Label as compared: surrounding spaces removed, lower case."""
-    return F.lower(F.trim(_col(c)))
+    """Label as compared: surrounding white space removed, lower case."""
+    return F.lower(trimmed(c))
 
 
 def label_is(c, value: str) -> Column:
@@ -52,6 +57,11 @@ def is_cash(c="payment_classification") -> Column:
     return label_in(c, CASH_CLASSES)
 
 
+def day_after(day: _dt.date) -> Column:
+    """Midnight at the end of ``day``, comparable with times that have no zone."""
+    return F.lit(day + _dt.timedelta(days=1)).cast("timestamp_ntz")
+
+
 def days_between(start, end) -> Column:
     """Signed whole days from ``start`` to ``end``; positive when ``end`` is later."""
     return F.datediff(_lit_date(end), _lit_date(start))

@@ -74,17 +74,17 @@ def due_dates(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
 
 def grace_merge(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
-    return _grace.grace_merge(s.snapshots, s.contracts, s.grace, cal)
+    return _grace.grace_merge(s.snapshots, s.contracts, s.grace_of(month_end), cal)
 
 
 def ageing_variant_diff(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
-    return _grace.ageing_variant_diff(s.snapshots, s.contracts, s.grace, cal)
+    return _grace.ageing_variant_diff(s.snapshots, s.contracts, s.grace_of(month_end), cal)
 
 
 def grace_reconciliation(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
-    return _grace.grace_reconciliation(s.grace, _grace.grace_capture(s.payments, s.snapshots, cal))
+    return _grace.grace_reconciliation(s.grace_of(month_end), _grace.grace_capture(s.payments, s.snapshots, cal))
 
 
 def incentive_base(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
@@ -94,7 +94,7 @@ def incentive_base(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
 
 def ageing_report(spark, source_dir, month_end=DEFAULT_MONTH_END, variant="cte") -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
-    return _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace, cal, variant)
+    return _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace_of(month_end), cal, variant)
 
 
 def repayment_status(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
@@ -277,9 +277,9 @@ def ageing_export(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     return _publish.ageing_export(s, cal, fresh_dir(spark, "exports", source_tag(source_dir), f"ageing-{month_end}"))
 
 
-def ageing_backfill(spark, source_dir, grace_month=DEFAULT_MONTH_END) -> DataFrame:
+def ageing_backfill(spark, source_dir) -> DataFrame:
     s = Sources(spark, source_dir)
-    return _publish.ageing_backfill(s, work_dir(spark, "tables", source_tag(source_dir), "ageing_history"), grace_month)
+    return _publish.ageing_backfill(s, work_dir(spark, "tables", source_tag(source_dir), "ageing_history"))
 
 
 def grace_capture(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
@@ -303,8 +303,12 @@ def snapshots_load(spark, source_dir) -> DataFrame:
                                    fresh_dir(spark, "staging", tag, "snapshots"))
 
 
-def _feed(source_dir: str, table: str) -> _feeds.Feed:
-    return _feeds.Feed(folder=source_dir, pattern=f"{table}.parquet")
+def _feed(spark, source_dir: str, table: str) -> _feeds.Feed:
+    """A table as a stream: its own folder, or the one file that holds it."""
+    source = Sources(spark, source_dir)
+    if any(file.endswith(f"/{table}.parquet") for file in source.table(table).inputFiles()):
+        return _feeds.Feed(folder=source_dir, pattern=f"{table}.parquet")
+    return _feeds.Feed(folder=source.path(table))
 
 
 def _place(spark, source_dir: str, name: str) -> _feeds.Place:
@@ -312,40 +316,40 @@ def _place(spark, source_dir: str, name: str) -> _feeds.Place:
 
 
 def payment_stream_ingest(spark, source_dir) -> DataFrame:
-    return _feeds.payment_stream_ingest(spark, _feed(source_dir, "payments"), _place(spark, source_dir, "payments"))
+    return _feeds.payment_stream_ingest(spark, _feed(spark, source_dir, "payments"), _place(spark, source_dir, "payments"))
 
 
 def stream_contract_month_totals(spark, source_dir) -> DataFrame:
-    return _feeds.stream_contract_month_totals(spark, _feed(source_dir, "payments"),
+    return _feeds.stream_contract_month_totals(spark, _feed(spark, source_dir, "payments"),
                                                _place(spark, source_dir, "contract_month_totals"))
 
 
 def stream_agent_collections(spark, source_dir) -> DataFrame:
-    return _feeds.stream_agent_collections(spark, _feed(source_dir, "payments"), Sources(spark, source_dir).contracts,
+    return _feeds.stream_agent_collections(spark, _feed(spark, source_dir, "payments"), Sources(spark, source_dir).contracts,
                                            _place(spark, source_dir, "agent_collections"))
 
 
 def stream_daily_collections(spark, source_dir) -> DataFrame:
-    return _feeds.stream_daily_collections(spark, _feed(source_dir, "payments"),
+    return _feeds.stream_daily_collections(spark, _feed(spark, source_dir, "payments"),
                                            _place(spark, source_dir, "daily_collections"))
 
 
 def stream_late_arrivals(spark, source_dir) -> DataFrame:
-    return _feeds.stream_late_arrivals(spark, _feed(source_dir, "payments"), _place(spark, source_dir, "late_arrivals"))
+    return _feeds.stream_late_arrivals(spark, _feed(spark, source_dir, "payments"), _place(spark, source_dir, "late_arrivals"))
 
 
 def stream_grace_capture(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
-    return _feeds.stream_grace_capture(spark, _feed(source_dir, "payments"), s.snapshots, cal,
+    return _feeds.stream_grace_capture(spark, _feed(spark, source_dir, "payments"), s.snapshots, cal,
                                        _place(spark, source_dir, f"grace-{month_end}"))
 
 
 def stream_current_state(spark, source_dir) -> DataFrame:
-    return _feeds.stream_current_state(spark, _feed(source_dir, "snapshots"), _place(spark, source_dir, "current_state"))
+    return _feeds.stream_current_state(spark, _feed(spark, source_dir, "snapshots"), _place(spark, source_dir, "current_state"))
 
 
 def stream_credit_alerts(spark, source_dir) -> DataFrame:
-    return _feeds.stream_credit_alerts(spark, _feed(source_dir, "snapshots"), _place(spark, source_dir, "credit_alerts"))
+    return _feeds.stream_credit_alerts(spark, _feed(spark, source_dir, "snapshots"), _place(spark, source_dir, "credit_alerts"))
 
 
 def delinquency_markov_projection(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
@@ -371,16 +375,16 @@ def payment_anomaly_flags(spark, source_dir) -> DataFrame:
 def agent_incentive_payout(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _report_summaries.agent_incentive_payout(
-        _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace, cal))
+        _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace_of(month_end), cal))
 
 
 def final_status_summary(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _report_summaries.final_status_summary(
-        _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace, cal))
+        _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace_of(month_end), cal))
 
 
 def incentive_cash_gap(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _report_summaries.incentive_cash_gap(
-        _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace, cal))
+        _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace_of(month_end), cal))

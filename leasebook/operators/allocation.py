@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasebook.config import OUTRIGHT, Calendar
-from leasebook.functions import cycles_elapsed, is_cash, label_is_not
+from leasebook.functions import cycles_elapsed, day_after, is_cash, label_is_not
 from leasebook.sources import distinct_transactions, latest_state
 
 K = "contract_number"
@@ -49,11 +47,14 @@ def payment_allocation_waterfall(snapshots: DataFrame, payments: DataFrame, cal:
                  & c("created_date").isNotNull())
           .select(K, "created_date", "monthly_payment",
                   F.least(c("ltoperiod"), cycles_elapsed("created_date", cal.month_end, cal.cycle_days) + 1).alias("_n")))
-    cutoff = F.lit(_dt.datetime.combine(cal.month_end + _dt.timedelta(days=1), _dt.time()))
+    cutoff = day_after(cal.month_end)
     pays = distinct_transactions(payments.where(is_cash() & c("amount").isNotNull() & (c("payment_date") < cutoff)),
                                  "transaction_id", K, "payment_date", "amount").join(st.select(K), K, "left_semi")
     run = _running_cash(pays).join(st.select(K, "monthly_payment", "_n"), K)
-    covered = lambda col: F.least(c("_n"), F.greatest(F.floor(col / c("monthly_payment")), F.lit(0))).cast("int")
+    # Whole cents divide without rounding: an instalment short of one cent is not covered.
+    cents = lambda col: (col * 100).cast("long")
+    covered = lambda col: F.least(c("_n"), F.greatest(
+        F.call_function("div", cents(col), cents(c("monthly_payment"))), F.lit(0))).cast("int")
     steps = (run.withColumn("_to", covered(c("_best")))
              .withColumn("_from", F.coalesce(covered(c("_best_before")), F.lit(0)) + 1)
              .where(c("_to") >= c("_from")))

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasebook.config import OUTRIGHT, Calendar
-from leasebook.functions import is_cash, label_is_not
+from leasebook.functions import day_after, is_cash, label_is_not
 from leasebook.sources import distinct_transactions, latest_state
 
 K = "contract_number"
 c = F.col
 
 
-def _day_after(d: _dt.date):
-    return F.lit(_dt.datetime.combine(d + _dt.timedelta(days=1), _dt.time()))
-
-
 def _hours_floor(start, end):
     """Whole hours from ``start`` to ``end``, rounded toward minus infinity."""
     return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(3_600_000_000)).cast("long")
@@ -27,7 +21,8 @@ def _hours_floor(start, end):
 def _changed_columns(columns):
     """Aggregate: ascending names of ``columns`` taking more than one value in
     the group, a NULL counting as a value."""
-    flags = [F.when(F.count_distinct(c(n)) + F.max(c(n).isNull().cast("int")) > 1, F.lit(n)) for n in sorted(columns)]
+    some = lambda n: (F.count(c(n)) > 0) & (F.count(c(n)) < F.count(F.lit(1)))
+    flags = [F.when((F.min(c(n)) != F.max(c(n))) | some(n), F.lit(n)) for n in sorted(columns)]
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
@@ -139,7 +134,7 @@ def paidperiod_reconciliation(snapshots: DataFrame, payments: DataFrame, cal: Ca
     st = (latest_state(snapshots, cal.month_end, ["tenure", "paidperiod", "full_initial_payment", "monthly_payment"])
           .where(label_is_not("tenure", OUTRIGHT) & c("paidperiod").isNotNull() & (c("monthly_payment") > 0))
           .select(K, "paidperiod", "full_initial_payment", "monthly_payment"))
-    cash = (distinct_transactions(payments.where(is_cash() & (c("payment_date") < _day_after(cal.month_end))),
+    cash = (distinct_transactions(payments.where(is_cash() & (c("payment_date") < day_after(cal.month_end))),
                                   "transaction_id", K, "amount")
             .groupBy(K).agg(F.sum("amount").alias("cash")))
     j = st.join(cash, K, "left").withColumn("cash", F.coalesce(c("cash"), F.lit(0)).cast("decimal(18,2)"))

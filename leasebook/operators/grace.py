@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasebook.config import LEASE_TO_OWN, OWNER, Calendar
-from leasebook.functions import is_qualifying, periods_paid
+from leasebook.functions import day_after, is_qualifying, periods_paid
 from leasebook.operators.population import report_population
 from leasebook.sources import distinct_transactions, latest_state
 
@@ -16,16 +14,12 @@ K = "contract_number"
 c = F.col
 
 
-def _day_after(d: _dt.date):
-    return F.lit(_dt.datetime.combine(d + _dt.timedelta(days=1), _dt.time()))
-
-
 def grace_capture(payments: DataFrame, snapshots: DataFrame, cal: Calendar) -> DataFrame:
     """Contracts paying in the window (M, G]: the first payment day in it and
     the periods paid in the state at G.  A contract with no state at G has no
     row.  Only ``payment_date`` places a payment in the window."""
     ts = c("payment_date")
-    window = (ts >= _day_after(cal.month_end)) & (ts < _day_after(cal.grace_end))
+    window = (ts >= day_after(cal.month_end)) & (ts < day_after(cal.grace_end))
     first = (distinct_transactions(payments.where(is_qualifying() & window), K, "payment_date")
              .groupBy(K).agg(F.to_date(F.min("payment_date")).alias("payment_date")))
     at_g = latest_state(snapshots, cal.grace_end, ["tenure", "status", "ltoperiod", "paidperiod"]).select(K, periods_paid().alias("paidperiod"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def _star_edges(snapshots: DataFrame, attribute: str) -> DataFrame:
             .select(c(K).alias("src"), c("_hub").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Rounds of min-label propagation over the undirected edges, each followed
@@ -36,7 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 5
     both.write.parquet(f"{root}/edges")
     both = spark.read.parquet(f"{root}/edges")
     labels = nodes.select(c(K).alias("node"), c(K).alias("label"))
-    for i in range(max_rounds):
+    for i in count():
         offered = both.join(labels, both.dst == labels.node).select(c("src").alias("node"), "label")
         best = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
         hop = (best.alias("a").join(best.alias("b"), c("a.label") == c("b.node"), "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasebook.config import LOST, OUTRIGHT, PAIDOFF, Calendar
-from leasebook.functions import cycles_elapsed, is_cash, is_qualifying, label_is, label_is_not, periods_paid
+from leasebook.functions import cycles_elapsed, is_cash, is_qualifying, label_is, label_is_not, periods_paid, trimmed
 from leasebook.functions.grouping import top_k_per_group
 from leasebook.operators.population import financed_master
 from leasebook.sources import distinct_transactions, latest_state
@@ -217,8 +217,8 @@ def defaulter_worklist(arrears: DataFrame, snapshots: DataFrame, contracts: Data
 
 def status_history(snapshots: DataFrame) -> DataFrame:
     """Spells of unchanged account status and activity per contract."""
-    st = latest_state(snapshots, columns=["status", "new_active_status"]).select(K, "report_date", F.upper(F.trim("status")).alias("status"),
-                                        F.upper(F.trim("new_active_status")).alias("activity"))
+    st = latest_state(snapshots, columns=["status", "new_active_status"]).select(K, "report_date", F.upper(trimmed("status")).alias("status"),
+                                        F.upper(trimmed("new_active_status")).alias("activity"))
     w = Window.partitionBy(K).orderBy("report_date")
     prev_s, prev_a = F.lag("status").over(w), F.lag("activity").over(w)
     first = F.row_number().over(w) == 1
@@ -245,8 +245,8 @@ def contract_ledger(payments: DataFrame) -> DataFrame:
 
 def classification_label():
     """A classification as displayed: trimmed, first letter upper case."""
-    t = F.trim("payment_classification")
-    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
+    t = trimmed("payment_classification")
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substr(t, F.lit(2))))
 
 
 def monthly_collections_trend(payments: DataFrame) -> DataFrame:

@@ -67,11 +67,10 @@ def _empty_inputs(spark: SparkSession):
     return e["snapshots"], e["contracts"], e["payments"], e["forgiven"], e["grace"]
 
 
-def publish_monthly(df: DataFrame, table_path: str) -> None:
-    """Write one or more months into a table partitioned by reference date,
-    replacing only the months present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION).parquet(table_path))
+def publish_month(df: DataFrame, table_path: str, column: str, day: _dt.date) -> None:
+    """Write one month into its partition of a table.  It replaces that month
+    only, and a month without rows leaves an empty partition."""
+    df.drop(column).write.mode("overwrite").parquet(f"{table_path}/{column}={day}")
 
 
 def read_month(spark: SparkSession, table_path: str, schema: T.StructType, grace_end: _dt.date) -> DataFrame:
@@ -83,7 +82,8 @@ def read_month(spark: SparkSession, table_path: str, schema: T.StructType, grace
 def ageing_publish(src: Sources, cal: Calendar, table_path: str) -> DataFrame:
     """Publish the month's report and return the published month."""
     schema = ageing_schema(src.spark)
-    publish_monthly(ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace, cal), table_path)
+    report = ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace_of(cal.month_end), cal)
+    publish_month(report, table_path, PARTITION, cal.grace_end)
     return read_month(src.spark, table_path, schema, cal.grace_end)
 
 
@@ -92,7 +92,7 @@ def ageing_export(src: Sources, cal: Calendar, export_dir: str) -> DataFrame:
     by the executors, and return the exported rows read back with the report's
     schema."""
     schema = ageing_schema(src.spark)
-    df = ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace, cal)
+    df = ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace_of(cal.month_end), cal)
     df.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(export_dir)
     return src.spark.read.schema(schema).option("header", True).csv(export_dir)
 
@@ -105,12 +105,11 @@ def reportable_months(snapshots: DataFrame) -> list[_dt.date]:
     return sorted(d for d in have if (d.replace(day=1) - _dt.timedelta(days=1)) in have)
 
 
-def ageing_backfill(src: Sources, table_path: str, grace_month: _dt.date | None = None,
-                    months: list[_dt.date] | None = None) -> DataFrame:
+def ageing_backfill(src: Sources, table_path: str, months: list[_dt.date] | None = None) -> DataFrame:
     """Run the report for every reportable month into one history table.
 
-    The given grace table belongs to ``grace_month``; other months use a
-    grace table rebuilt from payments and the snapshots at their grace end.
+    Each month uses its own defaulters check from the table of all months; a
+    month without one is reported as if no contract had a grace row.
     The payment history is reduced once to per-contract monthly facts, which
     are written to a new folder under the shared checkpoint folder and read
     by every month, instead of aggregating all transactions once per month.
@@ -124,17 +123,17 @@ def ageing_backfill(src: Sources, table_path: str, grace_month: _dt.date | None
     facts = spark.read.parquet(facts_path)
     for m in months or reportable_months(src.snapshots):
         cal = Calendar(m)
-        grace = src.grace if m == grace_month else grace_capture(src.payments, src.snapshots, cal)
-        publish_monthly(ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, grace, cal,
-                                      month_facts=facts), table_path)
+        report = ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace_history(m), cal,
+                               month_facts=facts)
+        publish_month(report, table_path, PARTITION, cal.grace_end)
     return src.spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
 
 
 def write_grace_table(src: Sources, cal: Calendar, table_path: str) -> DataFrame:
     """Build the month's grace table, write it into a table partitioned by the
     window's last day, and return that month's rows."""
-    g = grace_capture(src.payments, src.snapshots, cal).withColumn("grace_end", F.lit(cal.grace_end))
-    g.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("grace_end").parquet(table_path)
-    schema = T.StructType(g.schema.fields)
+    g = grace_capture(src.payments, src.snapshots, cal)
+    publish_month(g, table_path, "grace_end", cal.grace_end)
+    schema = T.StructType([*g.schema.fields, T.StructField("grace_end", T.DateType())])
     return (src.spark.read.schema(schema).parquet(table_path).where(c("grace_end") == F.lit(cal.grace_end))
             .select(K, "paidperiod", "payment_date"))

@@ -39,6 +39,8 @@ FORGIVEN = _schema(("contractNumber", _S), ("new_anniversary_date", _D))
 
 GRACE = _schema(("contract_number", _S), ("paidperiod", _I), ("payment_date", _D))
 
+GRACE_HISTORY = _schema(("contract_number", _S), ("month_end", _D), ("paidperiod", _I), ("payment_date", _D))
+
 INPUTS = {
     "contracts": CONTRACTS,
     "snapshots": SNAPSHOTS,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leasebook.schemas import INPUTS
+from leasebook.config import DEFAULT_MONTH_END
+from leasebook.schemas import GRACE_HISTORY, INPUTS
 
 
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -28,6 +31,7 @@ class Sources:
     spark: SparkSession
     root: str
     paths: dict = field(default_factory=dict)
+    grace_month: _dt.date = DEFAULT_MONTH_END
     _frames: dict = field(default_factory=dict, init=False, repr=False)
 
     def path(self, name: str) -> str:
@@ -57,3 +61,12 @@ class Sources:
     @property
     def grace(self) -> DataFrame:
         return self.table("grace")
+
+    def grace_history(self, month_end: _dt.date) -> DataFrame:
+        """The defaulters check of one month from the table of all months."""
+        return self.spark.read.schema(GRACE_HISTORY).parquet(self.path("grace_history")).where(F.col("month_end") == F.lit(month_end)).drop("month_end")
+
+    def grace_of(self, month_end: _dt.date) -> DataFrame:
+        """The check that a month's report uses: ``grace`` holds that of
+        ``grace_month``, ``grace_history`` those of the other months."""
+        return self.grace if month_end == self.grace_month else self.grace_history(month_end)

@@ -1,5 +1,6 @@
 """Quality of the forward-looking jobs, idempotent writes and plan shape."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -100,13 +101,25 @@ def test_backfill_month_matches_the_single_month_report(spark, small_dir):
     src = Sources(spark, small_dir)
     table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
     cal = Calendar()
-    hist = publish.ageing_backfill(src, table, grace_month=cal.month_end, months=[cal.previous_end, cal.month_end])
+    hist = publish.ageing_backfill(src, table, months=[cal.previous_end, cal.month_end])
     march = hist.where(F.col("report_reference_date") == F.lit(cal.grace_end))
     direct = jobs.ageing_report(spark, small_dir)
     assert march.exceptAll(direct).count() == 0 and direct.exceptAll(march).count() == 0
+    february = hist.where(F.col("report_reference_date") == F.lit(Calendar(cal.previous_end).grace_end))
+    published = jobs.ageing_publish(spark, small_dir, month_end=cal.previous_end)
+    assert february.exceptAll(published).count() == 0 and published.exceptAll(february).count() == 0
     assert hist.select("report_reference_date").distinct().count() == 2
 
 
+def test_a_rerun_without_rows_empties_its_month_only(spark):
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame([("a", "x")], "contract_number string, day string")
+    for day in (3, 4):
+        publish.publish_month(rows, table, "day", dt.date(2025, 4, day))
+    publish.publish_month(rows.where("false"), table, "day", dt.date(2025, 4, 3))
+    assert [tuple(r) for r in spark.read.parquet(table).collect()] == [("a", dt.date(2025, 4, 4))]
+
+
 def test_anomaly_flags_follow_their_rules(spark, sf_dir):
     rows = jobs.payment_anomaly_flags(spark, sf_dir).collect()
     assert all(r.reasons for r in rows)
