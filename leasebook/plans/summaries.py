@@ -42,32 +42,3 @@ def incentive_cash_gap(ageing: DataFrame) -> DataFrame:
             .select("contract_number", "current_agent_id", "tm_name", "customer_district", "monthly_payment",
                     "payment_count", cash.alias("cash_booked"), "total_incentive_collection",
                     gap.alias("gap"), "current_payment_status", "final_collection_status"))
-
-
-def _over(sql: str) -> str:
-    return f"({sql}) AS r"
-
-
-def _summary_sql():
-    from leasebook.plans.report import AGEING_REPORT_SQL
-
-    payout = f"""
-SELECT current_agent_id, tm_name, count(*) AS rows, count(DISTINCT contract_number) AS contracts,
-       CAST(coalesce(sum(total_incentive_collection), 0) AS DECIMAL(18,2)) AS incentive_collection,
-       CAST(coalesce(sum(current_for_advance), 0) AS DECIMAL(18,2)) AS advance_value,
-       count(*) FILTER (WHERE total_incentive_collection IS NULL) AS rows_without_amount
-FROM {_over(AGEING_REPORT_SQL)} GROUP BY current_agent_id, tm_name"""
-    buckets = f"""
-SELECT customer_district, final_collection_status, count(DISTINCT contract_number) AS contracts, count(*) AS rows,
-       CAST(coalesce(sum(monthly_payment), 0) AS DECIMAL(18,2)) AS instalment_value
-FROM {_over(AGEING_REPORT_SQL)} GROUP BY customer_district, final_collection_status"""
-    gap = f"""
-SELECT contract_number, current_agent_id, tm_name, customer_district, monthly_payment, payment_count,
-       CAST(coalesce(total_charged_amount, 0) AS DECIMAL(18,2)) AS cash_booked, total_incentive_collection,
-       CAST(total_incentive_collection - coalesce(total_charged_amount, 0) AS DECIMAL(18,2)) AS gap,
-       current_payment_status, final_collection_status
-FROM {_over(AGEING_REPORT_SQL)} WHERE total_incentive_collection > coalesce(total_charged_amount, 0)"""
-    return payout, buckets, gap
-
-
-AGENT_INCENTIVE_PAYOUT_SQL, FINAL_STATUS_SUMMARY_SQL, INCENTIVE_CASH_GAP_SQL = _summary_sql()

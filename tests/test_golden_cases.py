@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from leasebook.config import Calendar
+from leasebook.plans import summaries
 from leasebook.plans.report import ageing_report
 from leasebook.schemas import CONTRACTS, FORGIVEN, GRACE, PAYMENTS, SNAPSHOTS
 
@@ -160,9 +161,19 @@ def test_population_exclusions(spark):
 
 
 def test_incentive_cash_gap_flags_single_small_payment(spark):
-    from leasebook.plans.summaries import incentive_cash_gap
-
     inputs = build_inputs(spark, {"T12": CASES["T12"], "T1": CASES["T1"]})
-    rows = incentive_cash_gap(ageing_report(*inputs, Calendar(M))).collect()
+    rows = summaries.incentive_cash_gap(ageing_report(*inputs, Calendar(M))).collect()
     # T12 pays 40 once and earns the full instalment of 100; T1 pays exactly 100.
     assert [(r.cash_booked, r.total_incentive_collection, r.gap) for r in rows] == [(40, 100, 60)]
+
+
+def test_roll_ups_add_up_the_report(spark):
+    rows = [("c1", "a1", "t", "d", "Ontime", 5, 7, 10), ("c1", "a1", "t", "d", "Ontime", 5, None, 10),
+            ("c2", "a1", "t", None, "Unpaid", None, 1, 20), ("c3", None, "t", "d", "Unpaid", None, None, None)]
+    report = spark.createDataFrame(rows, "contract_number string, current_agent_id string, tm_name string,"
+                                   " customer_district string, final_collection_status string, total_incentive_collection int,"
+                                   " current_for_advance int, monthly_payment int")
+    payout = {tuple(r) for r in summaries.agent_incentive_payout(report).collect()}
+    assert payout == {("a1", "t", 3, 2, 10, 8, 1), (None, "t", 1, 1, 0, 0, 1)}
+    buckets = {tuple(r) for r in summaries.final_status_summary(report).collect()}
+    assert buckets == {("d", "Ontime", 1, 2, 20), (None, "Unpaid", 1, 1, 20), ("d", "Unpaid", 1, 1, 0)}
