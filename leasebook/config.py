@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 # Month end that the sample portfolio is reported for.
 DEFAULT_MONTH_END = _dt.date(2025, 3, 31)
+# Day on which that month is closed.
+DEFAULT_RUN_DATE = _dt.date(2025, 4, 10)
 
 
 def month_end_of(day: _dt.date) -> _dt.date:
@@ -70,6 +72,8 @@ class Calendar:
 ACTIVE = "active"
 LOST = "lost"
 PAIDOFF = "paidoff"
+REPOSSESSED = "repossessed"
+REVERSAL = "reversal"
 OUTRIGHT = "outright plan"
 QUALIFYING_CLASSES = ("repayment", "check")
 CASH_CLASSES = ("repayment", "check", "down payment", "reversal")

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leasebook.config import DEFAULT_MONTH_END, Calendar
+from leasebook.config import DEFAULT_MONTH_END, DEFAULT_RUN_DATE, Calendar
 from leasebook.operators import allocation as _allocation
 from leasebook.operators import audits as _audits
 from leasebook.operators import grace as _grace
@@ -20,8 +20,11 @@ from leasebook.operators import models as _models
 from leasebook.operators import payments as _payments
 from leasebook.operators import population as _population
 from leasebook.operators import portfolio as _portfolio
+from leasebook.operators import recoveries as _recoveries
 from leasebook.operators import schedule as _schedule
 from leasebook.operators import sketches as _sketches
+from leasebook.plans import closing as _closing
+from leasebook.plans import facts as _facts
 from leasebook.plans import publish as _publish
 from leasebook.plans import report as _report
 from leasebook.plans import summaries as _report_summaries
@@ -92,9 +95,12 @@ def incentive_base(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     return _report.incentive_base(s.snapshots, s.contracts, s.payments, s.forgiven, cal)
 
 
-def ageing_report(spark, source_dir, month_end=DEFAULT_MONTH_END, variant="cte") -> DataFrame:
+def ageing_report(spark, source_dir, month_end=DEFAULT_MONTH_END, variant="cte", use_stored_facts=False) -> DataFrame:
+    """The monthly report.  With ``use_stored_facts`` it reads the table that
+    ``payment_facts_load`` keeps instead of the whole payment history."""
     s, cal = _open(spark, source_dir, month_end)
-    return _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace_of(month_end), cal, variant)
+    facts = _facts.stored_facts(spark, _facts_root(spark, source_dir)) if use_stored_facts else None
+    return _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace_of(month_end), cal, variant, facts)
 
 
 def repayment_status(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
@@ -207,14 +213,14 @@ def ownership_transfers(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataF
 
 def expected_collections_next_month(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
-    due = _schedule.due_dates(s.snapshots, s.contracts, s.forgiven, cal)
-    return _portfolio.expected_collections_next_month(due, s.snapshots, s.contracts, cal)
+    due = _schedule.due_states(s.snapshots, s.contracts, s.forgiven, cal)
+    return _portfolio.expected_collections_next_month(due, s.contracts, cal)
 
 
 def defaulter_worklist(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
-    arrears = _schedule.arrears_position(s.snapshots, s.contracts, cal)
-    return _portfolio.defaulter_worklist(arrears, s.snapshots, s.contracts, cal)
+    arrears = _schedule.arrears_states(s.snapshots, s.contracts, cal)
+    return _portfolio.defaulter_worklist(arrears, s.contracts, cal)
 
 
 def status_history(spark, source_dir) -> DataFrame:
@@ -264,7 +270,7 @@ def payment_allocation_waterfall(spark, source_dir, month_end=DEFAULT_MONTH_END)
 
 def ageing_report_staged(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
-    return _publish.ageing_report_staged(s, cal, fresh_dir(spark, "stages", source_tag(source_dir)))
+    return _publish.ageing_report_staged(s, cal, work_dir(spark, "tables", source_tag(source_dir), "staged"))
 
 
 def ageing_publish(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
@@ -287,6 +293,33 @@ def grace_capture(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     return _publish.write_grace_table(s, cal, work_dir(spark, "tables", source_tag(source_dir), "grace"))
 
 
+def _facts_root(spark, source_dir: str) -> str:
+    return work_dir(spark, "tables", source_tag(source_dir), "payment_facts")
+
+
+def payment_facts_load(spark, source_dir) -> DataFrame:
+    return _facts.payment_facts_load(Sources(spark, source_dir).payments, _facts_root(spark, source_dir))
+
+
+def month_end_close(spark, source_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Close the month before ``run_date``."""
+    return _closing.month_end_close(Sources(spark, source_dir), Calendar.for_run_date(run_date),
+                                    work_dir(spark, "tables", source_tag(source_dir), "closed"))
+
+
+def incentive_true_up(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    return _closing.incentive_true_up(*_open(spark, source_dir, month_end))
+
+
+def repossession_outcomes(spark, source_dir) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return _recoveries.repossession_outcomes(s.snapshots, s.payments)
+
+
+def reversal_matching(spark, source_dir) -> DataFrame:
+    return _recoveries.reversal_matching(Sources(spark, source_dir).payments)
+
+
 def source_validation(spark, source_dir) -> DataFrame:
     return _loaders.source_validation(Sources(spark, source_dir), fresh_dir(spark, "validated", source_tag(source_dir)))
 

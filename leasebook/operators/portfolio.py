@@ -190,24 +190,19 @@ def ownership_transfers(snapshots: DataFrame, contracts: DataFrame, cal: Calenda
             .select(K, "ltoperiod", "monthly_payment", "completed_on", "customer_district"))
 
 
-def expected_collections_next_month(due: DataFrame, snapshots: DataFrame, contracts: DataFrame,
-                                    cal: Calendar) -> DataFrame:
+def expected_collections_next_month(due: DataFrame, contracts: DataFrame, cal: Calendar) -> DataFrame:
     """Instalment value falling due in the month after M, per district, from
-    the due-date rows of the report population."""
-    st = (latest_state(snapshots, cal.month_end, ["status", "monthly_payment"])
-          .where(_open_account() & c("monthly_payment").isNotNull()).select(K, "monthly_payment"))
+    the report population's states with their due dates."""
     nxt = c("next_exp_payment_date")
-    rows = due.where((nxt > F.lit(cal.month_end)) & (nxt <= F.lit(cal.next_month_end))).join(st, K)
+    rows = due.where((nxt > F.lit(cal.month_end)) & (nxt <= F.lit(cal.next_month_end)) & _open_account()
+                     & c("monthly_payment").isNotNull()).select(K, "monthly_payment")
     return (rows.join(_districts(contracts), K, "left").groupBy("customer_district")
             .agg(F.count(F.lit(1)).alias("instalments"), F.sum("monthly_payment").cast("decimal(18,2)").alias("amount_due")))
 
 
-def defaulter_worklist(arrears: DataFrame, snapshots: DataFrame, contracts: DataFrame, cal: Calendar,
-                       size: int = 20) -> DataFrame:
+def defaulter_worklist(arrears: DataFrame, contracts: DataFrame, cal: Calendar, size: int = 20) -> DataFrame:
     """Per agent, the ``size`` reported contracts with the largest arrears value."""
-    mp = (latest_state(snapshots, cal.month_end, ["monthly_payment"]).where(c("monthly_payment").isNotNull())
-          .select(K, "monthly_payment"))
-    owed = (arrears.where(c("owed_period") > 0).join(mp, K)
+    owed = (arrears.where((c("owed_period") > 0) & c("monthly_payment").isNotNull())
             .select(K, "owed_period", (c("owed_period") * c("monthly_payment")).cast("decimal(18,2)").alias("arrears_value")))
     agents = financed_master(contracts, cal.month_end).select(K, "current_agent_id").distinct()
     ranked = top_k_per_group(owed.join(agents, K), ["current_agent_id"],

@@ -78,22 +78,33 @@ def _keyed_population(snapshots: DataFrame, contracts: DataFrame, cal: Calendar)
             .withColumn("paidperiod", periods_paid()))
 
 
+def arrears_states(snapshots: DataFrame, contracts: DataFrame, cal: Calendar) -> DataFrame:
+    """The state at M of each reported contract with its position."""
+    return with_paid_up_flag(with_position(with_expected_periods(_keyed_population(snapshots, contracts, cal), cal)))
+
+
 def arrears_position(snapshots: DataFrame, contracts: DataFrame, cal: Calendar) -> DataFrame:
     """Per reported contract: periods due and paid at M, periods ahead and owed,
     and the paid-up flag."""
-    df = with_paid_up_flag(with_position(with_expected_periods(_keyed_population(snapshots, contracts, cal), cal)))
-    return df.select(K, "ltoperiod", "previous_paidperiod", "paidperiod", "expected_paidperiod_raw",
-                     "expected_paidperiod", "prev_exp_pp", "advanced_status", "owed_period", "payment_status")
+    return arrears_states(snapshots, contracts, cal).select(
+        K, "ltoperiod", "previous_paidperiod", "paidperiod", "expected_paidperiod_raw", "expected_paidperiod",
+        "prev_exp_pp", "advanced_status", "owed_period", "payment_status")
 
 
-def due_dates(snapshots: DataFrame, contracts: DataFrame, forgiven: DataFrame, cal: Calendar) -> DataFrame:
-    """Per reported contract, the due date in the cycle running at M and the
-    next one; a restructured contract has one row per distinct anniversary."""
+def due_states(snapshots: DataFrame, contracts: DataFrame, forgiven: DataFrame, cal: Calendar) -> DataFrame:
+    """The state at M of each reported contract with its due dates; a
+    restructured contract has one row per distinct anniversary."""
     anniversaries = (forgiven.select(F.col("contractNumber").alias(K), "new_anniversary_date").distinct()
                      .withColumn("is_forgiven", F.lit(True)))
     df = (_keyed_population(snapshots, contracts, cal).join(anniversaries, K, "left")
           .withColumn("is_forgiven", F.coalesce(c("is_forgiven"), F.lit(False))))
-    return with_due_dates(df, cal).select(K, "exp_payment_date", "next_exp_payment_date")
+    return with_due_dates(df, cal)
+
+
+def due_dates(snapshots: DataFrame, contracts: DataFrame, forgiven: DataFrame, cal: Calendar) -> DataFrame:
+    """Per reported contract and anniversary, the due date in the cycle running
+    at M and the next one."""
+    return due_states(snapshots, contracts, forgiven, cal).select(K, "exp_payment_date", "next_exp_payment_date")
 
 
 # Population shared by the keyed SQL statements below: the state on a date is the row

@@ -3,8 +3,7 @@
 Tables live under the session's ``spark.checkpoint.dir``.  Monthly tables are
 partitioned by ``report_reference_date`` and written with dynamic partition
 overwrite, so a rerun or a restart replaces only its own month.  Stage tables
-and exports of a run go to a new folder each time, so nothing a previous run
-wrote is removed.
+are named by month.  Exports go to a new folder each time.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from leasebook.operators import status
 from leasebook.operators.grace import grace_capture
 from leasebook.operators.payments import contract_month_facts
 from leasebook.plans.report import AGEING_COLUMNS, ageing_report, incentive_base, merge_grace
-from leasebook.sources import Sources, latest_state
+from leasebook.sources import Sources
 from leasebook.sources.storage import fresh_dir
 
 K = "contract_number"
@@ -28,26 +27,26 @@ c = F.col
 PARTITION = "report_reference_date"
 
 
-def _write_stage(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_stages(src: Sources, cal: Calendar, grace: DataFrame, variant: str, folder: str) -> DataFrame:
+    """The report as four written tables named by month, each read back by the
+    next: base, grace-merged, repayment log and final ageing.  Every row carries
+    the account status of its contract's state at M.  A rerun replaces the
+    month's tables, also when it gives no rows."""
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = f"{folder}/{name}_{cal.month_end:%Y_%m}"
+        df.write.mode("overwrite").parquet(path)
+        return src.spark.read.schema(df.schema).parquet(path)
 
+    base = stage(incentive_base(src.snapshots, src.contracts, src.payments, src.forgiven, cal, keep_status=True), "base")
+    with_grace = stage(merge_grace(base, grace, variant), "with_grace")
+    log = stage(status.with_final_columns(with_grace, cal), "repayment_log")
+    return stage(log.withColumn("own_status", status.ownership()).select(*AGEING_COLUMNS), "ageing")
 
-def ageing_report_staged(src: Sources, cal: Calendar, stage_dir: str) -> DataFrame:
-    """The report as four written stages, each read back by the next: base,
-    grace-merged (staged rule), repayment log and final ageing.  The last
-    stage keeps rows that match the snapshot state at M, as a check that the
-    log belongs to this month."""
-    spark = src.spark
-    base = _write_stage(incentive_base(src.snapshots, src.contracts, src.payments, src.forgiven, cal),
-                        f"{stage_dir}/base")
-    with_grace = _write_stage(merge_grace(base, src.grace, "staged"), f"{stage_dir}/with_grace")
-    log = _write_stage(status.with_final_columns(with_grace, cal), f"{stage_dir}/repayment_log")
-    at_m = latest_state(src.snapshots, cal.month_end, ["status"]).select(K, "status")
-    final = (log.where(c(PARTITION) == F.lit(cal.grace_end)).join(at_m, K)
-             .withColumn("own_status", status.ownership()).select(*AGEING_COLUMNS))
-    _write_stage(final, f"{stage_dir}/ageing")
-    return spark.read.parquet(f"{stage_dir}/ageing")
+
+def ageing_report_staged(src: Sources, cal: Calendar, folder: str) -> DataFrame:
+    """The report through written stages, with the staged rule for periods paid
+    after grace."""
+    return write_stages(src, cal, src.grace_of(cal.month_end), "staged", folder)
 
 
 _AGEING_SCHEMA: list[T.StructType] = []

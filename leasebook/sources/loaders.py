@@ -72,21 +72,33 @@ def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def _report_dates(rows: DataFrame) -> list:
+    """The report dates in ``rows``, a few values a year.  As literals they let
+    Spark skip all other partitions of a stored table."""
+    return [r[0] for r in rows.select("report_date").distinct().collect()]
+
+
+def read_months(spark: SparkSession, table_path: str, schema, like: DataFrame) -> DataFrame:
+    """The rows of a stored table whose report date occurs in ``like``."""
+    return spark.read.schema(schema).parquet(table_path).where(c("report_date").isin(_report_dates(like)))
+
+
+def append_new(incoming: DataFrame, table_path: str) -> None:
+    """Append the distinct transactions that a table partitioned by
+    ``report_date`` does not hold yet.  A rerun appends nothing, and a restart after an interrupted
+    attempt only what is missing.  Rows are gathered by date first, in pieces
+    of a sensible file size."""
+    stored = _read_or_none(incoming.sparkSession, table_path, incoming.schema)
+    if stored is not None:
+        keys = stored.where(c("report_date").isin(_report_dates(incoming))).select("report_date", "transaction_id")
+        incoming = incoming.join(keys, ["report_date", "transaction_id"], "left_anti")
+    incoming.distinct().hint("rebalance", "report_date").write.mode("append").partitionBy("report_date").parquet(table_path)
+
+
 def payments_load(spark: SparkSession, raw_path: str, table_path: str) -> DataFrame:
-    """Append new transactions from raw payment files to a payments table
-    partitioned by ``report_date``.
-
-    Copies of a transaction are identical rows, so the raw rows are made
-    distinct, and rows whose (report_date, transaction_id) is already in the
-    table are left out by an anti-join that only reads the partitions the
-    input touches.  A rerun therefore appends nothing, and a restart after
-    an interrupted attempt appends only what is missing.
-    """
-    incoming = spark.read.schema(PAYMENTS).parquet(raw_path).distinct()
-    existing = _read_or_none(spark, table_path, PAYMENTS)
-    new = incoming if existing is None else incoming.join(
-        existing.select("report_date", "transaction_id"), ["report_date", "transaction_id"], "left_anti")
-    new.write.mode("append").partitionBy("report_date").parquet(table_path)
+    """Add raw payment files to the payments table, each transaction once.
+    Copies of a transaction are identical rows."""
+    append_new(spark.read.schema(PAYMENTS).parquet(raw_path), table_path)
     return spark.read.schema(PAYMENTS).parquet(table_path).select(*PAYMENTS.fieldNames())
 
 
@@ -104,10 +116,9 @@ def snapshots_load(spark: SparkSession, raw_path: str, table_path: str, staging_
     existing = _read_or_none(spark, table_path, SNAPSHOTS)
     rows = incoming
     if existing is not None:
-        dates = incoming.select("report_date").distinct()
-        rows = incoming.unionByName(existing.join(dates, "report_date", "left_semi"))
+        rows = incoming.unionByName(existing.where(c("report_date").isin(_report_dates(incoming))))
     latest_state(rows).write.mode("errorifexists").parquet(staging_dir)
-    (spark.read.schema(SNAPSHOTS).parquet(staging_dir).write.mode("overwrite")
+    (spark.read.schema(SNAPSHOTS).parquet(staging_dir).hint("rebalance", "report_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(table_path))
     return spark.read.schema(SNAPSHOTS).parquet(table_path).select(*SNAPSHOTS.fieldNames())
 
