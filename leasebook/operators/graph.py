@@ -22,8 +22,8 @@ def _star_edges(snapshots: DataFrame, attribute: str) -> DataFrame:
             .select(c(K).alias("src"), c("_hub").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every linked node with the smallest node of its component.
 
     Rounds of min-label propagation over the undirected edges, each followed
     by one pointer-jumping step (a node adopts its label's label), which
@@ -32,12 +32,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     telling whether the node's label changed; reading it back cuts the
     lineage, and the loop stops when a round changes no label.
     """
-    spark = nodes.sparkSession
+    spark = edges.sparkSession
     root = fresh_dir(spark, "components")
     both = edges.select("src", "dst").union(edges.select(c("dst").alias("src"), c("src").alias("dst"))).distinct()
     both.write.parquet(f"{root}/edges")
     both = spark.read.parquet(f"{root}/edges")
-    labels = nodes.select(c(K).alias("node"), c(K).alias("label"))
+    labels = both.select(c("src").alias("node"), c("src").alias("label")).distinct()
     for i in count():
         offered = both.join(labels, both.dst == labels.node).select(c("src").alias("node"), "label")
         best = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -57,9 +57,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def device_reuse_components(snapshots: DataFrame) -> DataFrame:
     """Contracts in clusters of two or more linked through a shared device or
     customer, with the cluster's smallest contract, size, devices and clients."""
-    nodes = snapshots.select(K).distinct()
     edges = _star_edges(snapshots, "system_id").union(_star_edges(snapshots, "client_number"))
-    labels = connected_components(nodes, edges).select(c("node").alias(K), c("label").alias("component"))
+    labels = connected_components(edges).select(c("node").alias(K), c("label").alias("component"))
     devices = (snapshots.where(c("system_id").isNotNull()).select(K, "system_id").distinct().join(labels, K)
                .groupBy("component").agg(F.count_distinct("system_id").alias("devices")))
     clients = (snapshots.where(c("client_number").isNotNull()).select(K, "client_number").distinct().join(labels, K)

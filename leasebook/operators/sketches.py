@@ -3,9 +3,6 @@ heavy hitters and seeded samples."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,45 +45,16 @@ def approx_deficit_quantiles(snapshots: DataFrame, contracts: DataFrame, cal: Ca
                     c("_q")[1].cast("int").alias("p90"), c("_q")[2].cast("int").alias("p99")))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary of the key column ``k``.
+def heavy_hitter_contracts(payments: DataFrame, report_share: float = 0.0075) -> DataFrame:
+    """Contracts holding at least ``report_share`` of all distinct transactions.
 
-    Each Arrow batch is counted exactly and merged into the running summary;
-    when more than ``capacity`` keys are held, the (capacity+1)-th largest
-    count is subtracted from all and non-positive keys are dropped.  Every
-    count is under-estimated by at most n / (capacity + 1) for a partition of
-    n rows.  The partition size is emitted as a row with a NULL key.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        n = 0
-        for b in batches:
-            n += len(b)
-            counts = counts.add(b["k"].value_counts(), fill_value=0).astype("int64")
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"k": list(counts.index) + [None], "est": list(counts.values) + [n]})
-    return run
-
-
-def heavy_hitter_contracts(payments: DataFrame, capacity: int = 2000, report_share: float = 0.0075) -> DataFrame:
-    """Contracts holding an outsized share of distinct transactions.
-
-    One pass: transactions are de-duplicated, each partition keeps a
-    Misra-Gries summary of at most ``capacity`` contracts, and the summaries
-    are summed per contract.  The summed estimate is low by at most
-    N / (capacity + 1); contracts whose estimate reaches ``report_share`` of
-    N are reported, which includes every contract above 1% and none below
-    0.5% for the default capacity.
+    Counts are exact.  Spark counts within each task first, so even a contract
+    with a large share of the payments costs one row a task in the shuffle.
     """
-    keys = distinct_transactions(payments, "transaction_id", K).select(c(K).alias("k"))
-    summary = keys.mapInPandas(_misra_gries(capacity), "k string, est long")
-    n = summary.where(c("k").isNull()).agg(F.sum("est")).scalar()
-    j = summary.where(c("k").isNotNull()).groupBy("k").agg(F.sum("est").alias("est")).withColumn("_n", n)
-    return (j.where(c("est") >= F.lit(report_share) * c("_n"))
-            .select(c("k").alias(K), c("est").cast("double").alias("payments_estimate"),
-                    (c("est") / c("_n")).cast("double").alias("share_estimate")))
+    counts = distinct_transactions(payments, "transaction_id", K).groupBy(K).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return (counts.where(c("_n") >= F.lit(report_share) * total)
+            .select(K, c("_n").cast("double").alias("payments_estimate"), (c("_n") / total).alias("share_estimate")))
 
 
 def payment_audit_sample(payments: DataFrame, cal: Calendar, seed: int = 7, per_channel: int = 100) -> DataFrame:

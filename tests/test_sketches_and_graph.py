@@ -100,10 +100,15 @@ def test_device_components_match_union_find(spark, small_dir):
     _, pairs = duck("""SELECT DISTINCT contract_number, 's', system_id FROM snapshots
                        UNION ALL SELECT DISTINCT contract_number, 'c', client_number FROM snapshots""", small_dir)
     groups = _union_find_components(pairs)
+    values = defaultdict(set)
+    for contract, kind, value in pairs:
+        if value is not None:
+            values[contract, kind].add(value)
     want = {}
     for members in groups.values():
         if len(members) >= 2:
+            devices, clients = (len(set().union(*(values[m, kind] for m in members))) for kind in "sc")
             for m in members:
-                want[m] = (min(members), len(members))
-    got = {r.contract_number: (r.component, r.size) for r in jobs.device_reuse_components(spark, small_dir).collect()}
+                want[m] = (min(members), len(members), devices, clients)
+    got = {r.contract_number: (r.component, r.size, r.devices, r.clients) for r in jobs.device_reuse_components(spark, small_dir).collect()}
     assert got == want
