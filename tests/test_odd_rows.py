@@ -19,20 +19,18 @@ from tests.test_against_sql import CASES
 # share a loaded_at; that choice is free.
 TIE_DEPENDENT = {"ageing_variant_diff", "agent_portfolio_summary", "arrears_position", "collection_efficiency",
                  "customer_exposure", "grace_merge", "portfolio_at_risk", "snapshots_load", "status_history",
-                 "vintage_curve", "ageing_report", "incentive_base", "repayment_status", "collection_amounts",
-                 "monthly_status", "final_status", "final_status_summary"}
+                 "vintage_curve"}
 
 # Of those, the ones keyed by contract are still compared on every contract
 # without a tie.
-PER_CONTRACT = sorted({"ageing_variant_diff", "arrears_position", "grace_merge", "snapshots_load", "status_history",
-                       "ageing_report", "incentive_base", "repayment_status", "collection_amounts",
-                       "monthly_status", "final_status"})
+PER_CONTRACT = sorted({"ageing_variant_diff", "arrears_position", "grace_merge", "snapshots_load", "status_history"})
 
 RUN_ONLY = ["ageing_report", "ageing_report_staged", "incentive_base", "repayment_status", "collection_amounts",
             "monthly_status", "final_status", "agent_incentive_payout", "final_status_summary",
             "approx_distinct_payers", "approx_deficit_quantiles", "heavy_hitter_contracts", "payment_audit_sample",
             "device_reuse_components", "delinquency_markov_projection", "collections_forecast",
-            "payment_anomaly_flags", "stream_credit_alerts", "stream_current_state"]
+            "payment_anomaly_flags", "stream_credit_alerts", "stream_current_state", "month_end_close",
+            "payment_facts_load", "incentive_true_up", "repossession_outcomes", "reversal_matching"]
 
 
 @pytest.fixture(scope="module")
