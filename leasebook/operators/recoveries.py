@@ -53,7 +53,9 @@ def reversal_matching(payments: DataFrame) -> DataFrame:
     In time order, payments of one contract and amount open brackets and
     reversals close them.  A running sum gives each bracket's depth, and a
     reversal's payment is the row before it at the same depth.  Only amounts
-    that were ever reversed on a contract are sorted.
+    that were ever reversed on a contract are sorted, and these day by day:
+    sums of the days before come from one row per day, so a contract with very
+    many equal payments is not ordered by one task.
     """
     reversal = F.coalesce(label_is("payment_classification", REVERSAL), F.lit(False))
     rows = payments.withColumns({"_reversal": reversal, "_size": F.abs("amount")}).where(
@@ -61,13 +63,18 @@ def reversal_matching(payments: DataFrame) -> DataFrame:
     reversed_amounts = rows.where("_reversal").select(K, "_size").distinct()
     events = distinct_transactions(rows.join(reversed_amounts, [K, "_size"], "left_semi"), "transaction_id", K, "_size",
                                    "_reversal", "amount", "payment_date", "report_date", "payment_classification")
+    events = events.withColumns({"_day": F.to_date("payment_date"), "_step": F.when(c("_reversal"), -1).otherwise(1)})
     order = ["payment_date", "_reversal", "transaction_id"]
-    running = Window.partitionBy(K, "_size").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    depth = F.sum(F.when(c("_reversal"), -1).otherwise(1)).over(running) + c("_reversal").cast("int")
+    earlier = Window.partitionBy(K, "_size").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (events.groupBy(K, "_size", "_day").agg(F.sum("_step").alias("_net"))
+            .select(K, "_size", "_day", F.coalesce(F.sum("_net").over(earlier), F.lit(0)).alias("_opening")))
+    today = Window.partitionBy(K, "_size", "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    depth = c("_opening") + c("_today") + c("_reversal").cast("int")
     before = F.lag(F.struct("_reversal", "transaction_id", "report_date", is_qualifying().alias("counted"))).over(
         Window.partitionBy(K, "_size", "_depth").orderBy(*order))
     paid = F.when(~c("_before._reversal"), c("_before"))
-    return (events.withColumn("_depth", depth).withColumn("_before", before).where("_reversal").withColumn("_paid", paid)
+    return (events.withColumn("_today", F.sum("_step").over(today)).join(days, [K, "_size", "_day"])
+            .withColumn("_depth", depth).withColumn("_before", before).where("_reversal").withColumn("_paid", paid)
             .select(c("transaction_id").alias("reversal_id"), K, "amount", c("report_date").alias("reversal_month"),
                     c("_paid.transaction_id").alias("payment_id"), c("_paid.report_date").alias("payment_month"),
                     F.coalesce("_paid.counted", F.lit(False)).alias("counted")))

@@ -1,5 +1,5 @@
-"""Approximate answers for dashboards and audits: HLL counts, quantiles,
-heavy hitters and seeded samples."""
+"""Short answers for dashboards and audits: payer counts, quantiles, heavy
+hitters and seeded samples."""
 
 from __future__ import annotations
 
@@ -15,18 +15,17 @@ K = "contract_number"
 c = F.col
 
 
-def approx_distinct_payers(payments: DataFrame, contracts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct paying contracts per district and month bucket.
+def approx_distinct_payers(payments: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Distinct paying contracts per district and month bucket.
 
-    Payments are first reduced to distinct (contract, month) pairs with
-    map-side combining, then a HyperLogLog++ sketch per group counts them;
-    the sketches merge partially, so no exact distinct set is ever built per
-    group.  ``rsd`` 0.01 keeps the error far inside 5%.
+    A contract must meet its district once per month, not once per payment, so
+    payments are reduced to (contract, month) pairs first.  Counting these pairs
+    is then exact and costs less than a sketch of them.
     """
     pairs = payments.where(is_qualifying()).select(K, "report_date").distinct()
     districts = contracts.select(K, "customer_district").distinct()
     return (pairs.join(districts, K, "left").groupBy("customer_district", "report_date")
-            .agg(F.approx_count_distinct(K, rsd).cast("double").alias("payers_estimate")))
+            .agg(F.count(F.lit(1)).cast("double").alias("payers_estimate")))
 
 
 def approx_deficit_quantiles(snapshots: DataFrame, contracts: DataFrame, cal: Calendar,

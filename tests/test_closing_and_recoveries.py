@@ -99,3 +99,10 @@ def test_true_up_is_the_change_since_the_close(spark, small_dir):
     rows = jobs.incentive_true_up(spark, small_dir).collect()
     assert {(r.current_agent_id, r.tm_name): r.current_collection for r in rows if r.current_collection} == {k: v for k, v in now.items() if v}
     assert all(r.true_up == r.current_collection - r.closed_collection for r in rows)
+
+
+def test_reversals_reach_back_over_days_without_payments(spark):
+    rows = [payment(1, 5, D(2025, 1, 3)), payment(2, 5, D(2025, 2, 3)), payment(3, -5, D(2025, 3, 1), "Reversal"),
+            payment(4, -5, D(2025, 3, 9), "Reversal"), payment(5, -5, D(2025, 3, 9), "Reversal"), payment(6, 5, D(2025, 3, 9))]
+    found = {r.reversal_id: r.payment_id for r in reversal_matching(table(spark, PAYMENTS, rows)).collect()}
+    assert found == {3: 2, 4: 6, 5: 1}

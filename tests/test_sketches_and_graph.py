@@ -6,7 +6,7 @@ from leasebook import jobs
 from tests.oracle import duck
 
 
-def test_distinct_payers_within_five_percent(spark, sf_dir):
+def test_distinct_payers(spark, sf_dir):
     got = {(r[0], r[1]): r[2] for r in jobs.approx_distinct_payers(spark, sf_dir).collect()}
     _, exact = duck("""
         WITH d AS (SELECT DISTINCT contract_number, customer_district FROM contracts)
@@ -14,10 +14,7 @@ def test_distinct_payers_within_five_percent(spark, sf_dir):
         FROM payments p LEFT JOIN d ON p.contract_number = d.contract_number
         WHERE lower(trim(p.payment_classification)) IN ('repayment', 'check')
         GROUP BY 1, 2""", sf_dir)
-    want = {(r[0], r[1]): r[2] for r in exact}
-    assert set(got) == set(want)
-    for key, n in want.items():
-        assert abs(got[key] - n) <= 0.05 * n, (key, got[key], n)
+    assert got == {(r[0], r[1]): r[2] for r in exact}
 
 
 def test_deficit_quantiles_pick_values_near_the_rank(spark, sf_dir):
