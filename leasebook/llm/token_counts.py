@@ -19,17 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 KNOWN_PIECES = 1 << 19
+#: Longer keys are rare and would fill the memory, so their results are not kept.
+LONGEST_KEY = 64
 
 
 class Counts(dict):
-    """Remembers the result of ``count`` for each key."""
+    """Remembers the result of ``count`` for each key of ordinary length."""
 
     def __init__(self, count):
         super().__init__()
         self.count = count
 
     def __missing__(self, key) -> int:
-        self[key] = n = self.count(key)
+        n = self.count(key)
+        if len(key) <= LONGEST_KEY:
+            self[key] = n
         return n
 
 

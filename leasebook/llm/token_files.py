@@ -30,7 +30,7 @@ from leasebook.sources.storage import fresh_dir
 #: Unicode white space.  A byte-level vocabulary never joins a character to white space on its right.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-KNOWN_PIECES = 1 << 19
+KNOWN_PIECES, KNOWN_IDS = 1 << 19, 1 << 22
 TEXT_CHUNK = 1 << 22
 ROWS_PER_BATCH = 512
 
@@ -54,7 +54,8 @@ class Encoder:
     Texts are cut only before white space that follows another character,
     where the tokenizer cuts as well, so the ids are those of the whole text.
     Texts that contain a special token's string are encoded whole.  Known
-    pieces are forgotten when there are more than ``KNOWN_PIECES``.
+    pieces are forgotten when there are more than ``KNOWN_PIECES`` or they hold
+    more than ``KNOWN_IDS`` ids.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -80,7 +81,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         cut = [[t] if any(s in t for s in self.special) else PIECES.findall(t) for t in texts]
-        if len(self.known) > KNOWN_PIECES:
+        if len(self.known) > KNOWN_PIECES or len(self.ids) > KNOWN_IDS:
             self._forget()
         which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, sum(map(len, cut)))
         if self.known.new:
