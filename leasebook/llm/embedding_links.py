@@ -60,6 +60,8 @@ def _tile_links(table: pa.Table, least: float) -> pa.Table:
     ids, copies, tiles = (table[x].to_numpy() for x in ("vec_id", "copies", "tile"))
     apart = bool((table["low"].to_numpy() != table["high"].to_numpy()).any())
     vectors = np.stack(table["embedding"].to_pylist()).astype(np.float64)
+    # Scaled by a power of two, which rounds nothing, very large and very small components square safely.
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     first = np.flatnonzero(tiles == table["low"][0].as_py())
     second = np.flatnonzero(tiles == table["high"][0].as_py())

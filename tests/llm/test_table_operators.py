@@ -99,6 +99,12 @@ def test_embedding_links(spark):
     assert embedding_links(frame.where("vec_id < 0")).count() == 0
 
 
+def test_embeddings_of_any_length_link(spark):
+    rows = [(1, [1e200, 2e200], 1), (2, [1e-200, 2e-200], 1), (3, [1e200, -2e200], 1)]
+    found = embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)}
+
+
 def test_pipeline_stages_take_effect(spark, docs, tokenizers, tmp_path):
     benchmark = [(1, " ".join(docs.where("doc_id = 50").first()["text"].split()[:300]))]
     spark.createDataFrame(benchmark, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
