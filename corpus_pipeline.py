@@ -7,7 +7,7 @@ columns of ``docs``.  A stage decides by doc_id: rows with one id share a fate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasebook.llm.benchmark_leaks import benchmark_leaks
@@ -20,10 +20,14 @@ from leasebook.llm.token_files import token_files
 from leasebook.sources.storage import fresh_dir
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    return [docs[f"`{name}`"] for name in docs.columns]
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rejected ids.  Stored first, a short list is broadcast
     and the texts stay where they are.  Rows without an id are kept."""
-    return docs.join(saved(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(saved(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*_columns(docs))
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     repeated = copies.select(F.col("doc_id").alias("id"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
     # The list grows with the documents, so it is never broadcast.
     return docs.join(saved(repeated.select("id"), "copies").hint("merge"), F.col("doc_id").eqNullSafe(F.col("id"))).select(
-        *(docs[f"`{name}`"] for name in docs.columns))
+        *_columns(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)
 # Python workers import the package too.
 os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, key string, section int"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, key string, section int, `copies.n` int"
 
 
 def made_up_documents():
@@ -26,7 +26,7 @@ def made_up_documents():
     texts += [(base.replace(" ", "  ", 1), "xx"), (base + " end", "xx"), ("new " + base, "xx")]
     texts += [(None, None), (None, "xx"), ("", "xx"), (" \t\n", "yy"), ("12 + 34 = 46 !!", "xx"), ("a", "xx"),
               ("x" * 30_000, "xx"), ("é　漢字 <|endoftext|> \x1c\x85 z  ", None), ("ab " * 40_000, "xx")]
-    rows = [(i, text, lang, [None, "big", "a", "b", "ß"][min(i % 9, 4)], None, "clash", "clash", 1)
+    rows = [(i, text, lang, [None, "big", "a", "b", "ß"][min(i % 9, 4)], None, "clash", "clash", 1, 1)
             for i, (text, lang) in enumerate(texts)]
     return rows + [rows[0]]  # one row twice
 
