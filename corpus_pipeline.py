@@ -1,13 +1,14 @@
 """From raw documents to token files: the corpus operators in a row.
 
 ``STAGES`` lists (name, function); each function takes (spark, docs, sf_dir) and
-returns what the next stage gets as ``docs``.  All but the last return the
-columns of ``docs``.  A stage decides by doc_id: rows with one id share a fate.
+returns what the next stage gets as ``docs``, a table as read from Parquet.  All but the last return the
+columns of ``docs``.  Stages decide row by row, also where doc_id is null or repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasebook.llm.benchmark_leaks import benchmark_leaks
@@ -20,38 +21,69 @@ from leasebook.llm.token_files import token_files
 from leasebook.sources.storage import fresh_dir
 
 
-def _columns(docs: DataFrame) -> list[Column]:
-    return [docs[f"`{name}`"] for name in docs.columns]
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column that tells its rows apart, and that column's name.
 
+    The key is a row's place in its file, the same whenever it is read, so the
+    texts need no second copy.  Documents that come from no file are stored first.
+    """
+    try:
+        docs.select("_metadata.row_index").schema
+    except AnalysisException:
+        docs = saved(docs, "documents")
+    row, taken = "row", {name.lower() for name in docs.columns}
+    while row in taken:
+        row += "_"
+    paths = docs.select(F.col("_metadata.file_path").alias("path")).distinct()
+    files = saved(paths.select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file")), "files")
+    placed = docs.select("*", F.col("_metadata.file_path").alias(f"{row}_path"), F.col("_metadata.row_index").alias(f"{row}_index"))
+    key = F.shiftleft(files["file"], 40) + F.col(f"{row}_index")
+    joined = placed.join(F.broadcast(files), F.col(f"{row}_path") == files["path"])
+    return joined.select(*(placed[f"`{name}`"] for name in docs.columns), key.alias(row)), row
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rejected ids.  Stored first, a short list is broadcast
-    and the texts stay where they are.  Rows without an id are kept."""
-    return docs.join(saved(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(*_columns(docs))
+
+def _by_row(docs: DataFrame, row: str) -> DataFrame:
+    """Texts with the row's key as doc_id, for operators that answer by doc_id."""
+    return docs.select(F.col(row).alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, row: str, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose keys are the doc_id of ``rejected``.  Stored
+    first, a short list is broadcast and the texts stay where they are."""
+    keys = saved(rejected.select(F.col("doc_id").alias(row)).distinct(), "rejected")
+    return docs.join(keys, row, "left_anti").drop(row)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter."""
-    return _without(docs, detect_languages(docs, learn_languages(docs)).where(F.col("lang_pred") == UNKNOWN))
+    docs, row = _keyed(docs)
+    rejected = detect_languages(_by_row(docs, row), learn_languages(docs)).where(F.col("lang_pred") == UNKNOWN)
+    return _without(docs, row, rejected)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _without(docs, near_duplicates(docs, shingle=3, bits=2).where("doc_id != component_id"))
+    """Keep one document of each near-duplicate group, that with the smallest id."""
+    docs, row = _keyed(docs)
+    groups = near_duplicates(_by_row(docs, row), shingle=3, bits=2).select(F.col("doc_id").alias(row), "component_id")
+    members = saved(groups.join(docs.select(row, "doc_id"), row), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row")))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(row))
+    return _without(docs, row, members.join(kept, row, "left_anti").select(F.col(row).alias("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, benchmark_leaks(docs, table(spark, sf_dir, "benchmark")))
+    docs, row = _keyed(docs)
+    return _without(docs, row, benchmark_leaks(_by_row(docs, row), table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target shares."""
-    copies = mixture(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
-    repeated = copies.select(F.col("doc_id").alias("id"), F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    docs, row = _keyed(docs)
+    copies = mixture(docs, keep=(row,)).where("copies > 0")
+    repeated = copies.select(row, F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     # The list grows with the documents, so it is never broadcast.
-    return docs.join(saved(repeated.select("id"), "copies").hint("merge"), F.col("doc_id").eqNullSafe(F.col("id"))).select(
-        *_columns(docs))
+    return docs.join(saved(repeated.select(row), "copies").hint("merge"), row).drop(row)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

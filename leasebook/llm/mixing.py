@@ -42,7 +42,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mixture(docs: DataFrame, seed: int = 42, sections: int = 32) -> DataFrame:
+def mixture(docs: DataFrame, seed: int = 42, sections: int = 32, keep: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, size, source_size, target, copies and taken of every row of ``docs`` (doc_id, text, source).
 
     Each document of a source expects target / source_size copies.  Expected
@@ -52,16 +52,17 @@ def mixture(docs: DataFrame, seed: int = 42, sections: int = 32) -> DataFrame:
     up, and neighbours of like size balance each other: the words taken end
     within about one document of the target.  Equal seeds give equal mixes.
     Rows with equal ids are documents of their own.  Null texts have size 0.
+    The columns of ``docs`` named in ``keep`` are returned as well.
     """
-    rows = saved(docs.select("doc_id", "source", word_count(c("text")).alias("size")), "sizes")
+    rows = saved(docs.select("doc_id", "source", word_count(c("text")).alias("size"), *keep), "sizes")
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     # A length band holds sizes within one percent; hashed parts keep a common size from meeting in one task.
     section = F.floor(100 * F.log1p(c("size").cast("double"))) * sections + spread(c("doc_id"), sections)
     key = F.coalesce(F.concat(F.lit("="), c("source")), F.lit(""))
     placed = numbered(rows.withColumn("key", key).withColumn("section", section), "key", "section",
-                      [c("size"), c("doc_id")], "place").drop("source")
+                      [c("size"), c("doc_id"), *map(c, keep)], "place").drop("source")
     shares = targets.withColumn("key", key).withColumn("offset", spread(F.concat(F.lit(f"{seed}"), c("key")), OFFSETS) / OFFSETS)
     rate = F.when(c("source_size") > 0, c("target") / c("source_size")).otherwise(F.lit(0.0))
     copies = F.floor(c("offset") + rate * (c("place") + 1)) - F.floor(c("offset") + rate * c("place"))
     return (placed.join(shares, "key").withColumn("copies", copies)
-            .select("doc_id", "size", "source_size", "target", "copies", (c("copies") * c("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", "copies", (c("copies") * c("size")).alias("taken"), *keep))

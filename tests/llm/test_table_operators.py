@@ -120,3 +120,22 @@ def test_pipeline_stages_take_effect(spark, docs, tokenizers, tmp_path):
     assert 220 in singles and singles & set(range(221, 250)) == set()
     assert 50 in singles and singles - clean == {50} and mixed <= clean
     assert corpus_pipeline.run(spark, folder).count() == left.count()
+
+
+def test_pipeline_stages_tell_rows_with_equal_or_no_ids_apart(spark, tmp_path):
+    # Texts made up for this test.
+    words = lambda start, n=60: " ".join(f"w{i}x" for i in range(start, start + n))
+    spark.createDataFrame([(1, words(5000))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = lambda stage, rows: Counter((r["doc_id"], r["text"]) for r in stage(
+        spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), str(tmp_path)).collect())
+    rows = [(1, words(0), "xx", "a"), (1, "12 34", "xx", "a"), (None, "56", "xx", "a"), (None, words(100), "xx", "a")]
+    assert left(corpus_pipeline.keep_languages, rows) == Counter([(1, words(0)), (None, words(100))])
+    rows = [(i, words(0), "xx", "a") for i in (7, 3, 3, 3, None, None)] + [(None, words(100), "xx", "a")] * 3 + [(3, words(200), "xx", "a")]
+    assert left(corpus_pipeline.drop_near_duplicates, rows) == Counter([(3, words(0)), (None, words(100)), (3, words(200))])
+    rows = [(1, words(0), "xx", "a"), (1, words(5000), "xx", "a"), (None, words(5000), "xx", "a"), (None, words(0), "xx", "a")]
+    assert left(corpus_pipeline.drop_benchmark_leaks, rows) == Counter([(1, words(0)), (None, words(0))])
+    rows = [(None if i % 2 else 5, words(i, 10), "xx", "ab"[i > 40]) for i in range(240)]
+    mixed, targets = Counter(), expected_targets({"a": 410, "b": 1990})
+    for (_, text), n in left(corpus_pipeline.mix_sources, rows).items():
+        mixed["ab"[int(text[1:text.index("x")]) > 40]] += 10 * n
+    assert all(abs(mixed[s] - targets[s]) <= 20 for s in targets)
