@@ -56,9 +56,11 @@ def _without(docs: DataFrame, row: str, rejected: DataFrame) -> DataFrame:
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter."""
+    languages = learn_languages(docs)
+    if not languages:  # without labels no text has a known language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     docs, row = _keyed(docs)
-    rejected = detect_languages(_by_row(docs, row), learn_languages(docs)).where(F.col("lang_pred") == UNKNOWN)
-    return _without(docs, row, rejected)
+    return _without(docs, row, detect_languages(_by_row(docs, row), languages).where(F.col("lang_pred") == UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -139,3 +139,9 @@ def test_pipeline_stages_tell_rows_with_equal_or_no_ids_apart(spark, tmp_path):
     for (_, text), n in left(corpus_pipeline.mix_sources, rows).items():
         mixed["ab"[int(text[1:text.index("x")]) > 40]] += 10 * n
     assert all(abs(mixed[s] - targets[s]) <= 20 for s in targets)
+
+
+def test_pipeline_keeps_texts_without_any_labels(spark, tmp_path):
+    rows = [(1, "some words"), (None, "漢字"), (3, None), (4, "12 + 3"), (5, "")]
+    docs = spark.createDataFrame([(*row, None) for row in rows], "doc_id long, text string, lang string")
+    assert {r["text"] for r in corpus_pipeline.keep_languages(spark, docs, str(tmp_path)).collect()} == {"some words", "漢字"}
