@@ -7,6 +7,7 @@ and again, so a passage counts as found even if its sentences were reordered.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -14,10 +15,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasebook.llm.common import plain_words, spread
+from leasebook.llm.common import spread
 
 BASE, MODULUS = 1_000_003, (1 << 61) - 1
 BLOCK_BYTES = 32 << 20
+#: How the Unicode names of characters begin whose scripts put no spaces between words.
+UNSPACED = ("CJK ", "IDEOGRAPHIC ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "THAI ", "LAO ", "KHMER ",
+            "MYANMAR ", "TAI ", "NEW TAI ", "BALINESE ", "JAVANESE ", "YI ", "HENTAIGANA ", "TANGUT ", "NUSHU ")
+
+
+class _Letters(dict):
+    """What each character becomes before a text is split at spaces; filled as characters come up."""
+
+    def __missing__(self, point: int) -> str:
+        char = chr(point)
+        kind = unicodedata.category(char)
+        if point < 128:
+            out = char.lower() if char.isalnum() else " "
+        elif kind[0] in "PZ" or kind in ("Cc", "Cf"):
+            out = " "
+        elif kind[0] in "LMN" and not unicodedata.name(char, "").startswith(UNSPACED):
+            out = char
+        else:
+            out = f" {char} "
+        self[point] = out
+        return out
+
+
+_LETTERS = _Letters()
+
+
+def split_words(text: str) -> list[str]:
+    """Runs of letters, marks and digits, A-Z lower-cased.  Each character of a script
+    without spaces is a word, and so is each symbol outside ASCII."""
+    return text.translate(_LETTERS).split()
 
 
 def _windows(tokens: list[int], taken: list[bool], length: int) -> Iterator[tuple[int, int]]:
@@ -72,15 +103,15 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str]], seed: int):
         self.seed, self.numbers, self.items, self.runs = seed, {}, [], defaultdict(list)
         for item_id, text in items:
-            words = [self.numbers.setdefault(word, len(self.numbers)) for word in plain_words(text.encode())]
+            words = [self.numbers.setdefault(word, len(self.numbers)) for word in split_words(text)]
             for i in range(len(words) - seed + 1):
                 self.runs[tuple(words[i:i + seed])].append((len(self.items), i))
             self.items.append((item_id, words))
 
-    def covered(self, text: bytes, least: float) -> Iterator[tuple[int, int, float]]:
+    def covered(self, text: str, least: float) -> Iterator[tuple[int, int, float]]:
         """(item_id, covered words, share) of the items that tiles of ``text`` cover to ``least`` or more."""
         number, seed = self.numbers.get, self.seed
-        words = [number(word, -1) for word in plain_words(text)]
+        words = [number(word, -1) for word in split_words(text)]
         shared, known = defaultdict(lambda: (set(), set())), 0
         for i, word in enumerate(words):
             known = known + 1 if word >= 0 else 0
@@ -106,9 +137,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, least:
     covered_words and coverage, the share of the item's words inside tiles.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Words are
-    compared without case (A-Z) and ASCII punctuation.  Null texts match nothing, nor do
-    items shorter than ``seed`` words.  The items go to the tasks in blocks of about
-    32 MB, one pass over the documents for each, so a benchmark may have any size.
+    compared without case (A-Z) and punctuation; in scripts without spaces each character
+    is one.  Null texts match nothing, nor do items shorter than ``seed`` words.  The items
+    go to the tasks in blocks of about 32 MB, one pass over the documents for each, so a
+    benchmark may have any size.
     """
     items = benchmark.select("item_id", "text").dropna(subset=["text"])
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -121,7 +153,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, least:
             index = Benchmark([tuple(row) for row in part], seed)
             for batch in batches:
                 rows = [(doc_id.as_py(), *hit) for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.binary()))
-                        for hit in index.covered(text.as_py() or b"", least)]
+                        for hit in index.covered((text.as_py() or b"").decode("utf-8", "replace"), least)]
                 yield pa.record_batch([pa.array(column, kind) for column, kind in zip(
                     zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
                     ["doc_id", "item_id", "covered_words", "coverage"])

@@ -126,6 +126,15 @@ def test_benchmark_leaks(spark, nothing):
     assert benchmark_leaks(nothing, benchmark.where("item_id < 0")).count() == 0
 
 
+def test_benchmark_leaks_in_any_script(spark):
+    # Sentences made up for this test.
+    items = ["水在标准大气压下的沸点是多少度？", "日本で一番高い山は何ですか。", "เมืองหลวงของประเทศไทยคืออะไร", "«Où est né l’auteur» — demande Zoé…"]
+    texts = [f"前文，{items[0]}后文", f"まず「{items[1]}」と聞く", f"ถามว่า{items[2]}ครับ", "où est né l'auteur, demande zoé", "水是什么？山在哪里？"]
+    found = benchmark_leaks(*(spark.createDataFrame(list(enumerate(x)), f"{name} long, text string")
+                              for x, name in ((texts, "doc_id"), (items, "item_id"))))
+    assert table(found.select("doc_id", "item_id")) == Counter((i, i) for i in range(4))
+
+
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 
