@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasebook.llm.common import spread
+from leasebook.llm.common import saved, spread
 
 BASE, MODULUS = 1_000_003, (1 << 61) - 1
 BLOCK_BYTES = 32 << 20
@@ -140,9 +140,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, least:
     compared without case (A-Z) and punctuation; in scripts without spaces each character
     is one.  Null texts match nothing, nor do items shorter than ``seed`` words.  The items
     go to the tasks in blocks of about 32 MB, one pass over the documents for each, so a
-    benchmark may have any size.
+    benchmark may have any size; repeated rows count once.
     """
-    items = benchmark.select("item_id", "text").dropna(subset=["text"])
+    items = saved(benchmark.select("item_id", "text").dropna(subset=["text"]).distinct(), "items")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     found = None

@@ -135,6 +135,14 @@ def test_benchmark_leaks_in_any_script(spark):
     assert table(found.select("doc_id", "item_id")) == Counter((i, i) for i in range(4))
 
 
+def test_repeated_benchmark_rows_count_once(spark, monkeypatch):
+    monkeypatch.setattr("leasebook.llm.benchmark_leaks.BLOCK_BYTES", 100)
+    item = "one two three four five six"
+    benchmark = spark.createDataFrame([(1, item)] * 50 + [(2, item)] * 2, "item_id long, text string")
+    found = benchmark_leaks(spark.createDataFrame([(7, item)], "doc_id long, text string"), benchmark)
+    assert table(found.select("doc_id", "item_id")) == Counter([(7, 1), (7, 2)])
+
+
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 
