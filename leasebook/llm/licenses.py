@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from leasebook.llm.common import plain_words
-from leasebook.llm.license_templates import TEMPLATES
+from leasebook.llm.license_templates import OPENINGS, TEMPLATES
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var;match=\.\{(\d+),(\d+)\})>>")
@@ -82,9 +82,11 @@ def _places(text: bytes, phrase: bytes) -> Iterator[int]:
 class Scanner:
     """Finds phrases and template texts in a document."""
 
-    def __init__(self, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES):
+    def __init__(self, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES,
+                 openings: Mapping[str, str] = OPENINGS):
         self.phrases = [(b" " + phrase.encode() + b" ", label) for phrase, label in phrases.items()]
-        self.automata = [(label, Automaton(template)) for label, template in templates.items()]
+        self.automata = [(label, Automaton(template)) for label, template in {**templates, **openings}.items()]
+        self.full = set(templates)
         self.anchors = [b" " + b" ".join(automaton.anchor) + b" " for _, automaton in self.automata]
 
     def scan(self, text: bytes) -> dict:
@@ -101,7 +103,7 @@ class Scanner:
                 "first_word": joined.count(b" ", 0, found[0][0]) if found else None,
                 "last_word": joined.count(b" ", 0, found[-1][0]) if found else None,
                 "base_labels": ",".join(sorted(base)), "labels": ",".join(sorted(base | matched)),
-                "score": 1.0 if matched else 0.5 if base else 0.0}
+                "score": 1.0 if matched & self.full else 0.5 if base or matched else 0.0}
 
 
 def _following(text: bytes, at: int) -> Iterator[bytes]:
@@ -118,8 +120,8 @@ def license_scan(docs: DataFrame) -> DataFrame:
     n_words counts the text's words; n_base, first_word and last_word describe
     the places where a phrase of ``PHRASES`` stands, base_labels their licences.
     ``labels`` adds the templates whose mandatory wording stands in the text
-    word by word.  ``score`` is 1 with a template's full wording, 0.5 with a phrase only,
-    else 0.  A null text is an empty one.
+    word by word, and the openings of licence texts (``-text``).  ``score`` is 1 with a
+    template's full wording, 0.5 with a phrase or an opening only, else 0.  A null text is an empty one.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()),
                         ("last_word", pa.int64()), ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64())])

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from leasebook.llm.benchmark_leaks import benchmark_leaks, greedy_tiles
 from leasebook.llm.fingerprints import near_duplicates, near_pairs
 from leasebook.llm.languages import detect_languages, learn_languages
-from leasebook.llm.licenses import license_scan
+from leasebook.llm.licenses import Scanner, license_scan
 from leasebook.llm.personal_data import personal_data
 from leasebook.llm.token_counts import token_counts
 from leasebook.llm.token_files import open_shard, read_token_files, token_files, write_token_files
@@ -167,6 +167,44 @@ def test_license_scan(spark, docs, nothing):
     assert license_scan(docs).count() == docs.count() and license_scan(nothing).count() == 0
 
 
+def test_published_license_notices():
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
+           " published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed"
+           " with this file, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    scan = lambda text: Scanner().scan(text.encode())
+    for name, version, label in (("General", "2", "gpl,gpl-2.0"), ("General", "3", "gpl,gpl-3.0"), ("Lesser General", "2.1", "lgpl-2.1"),
+                                 ("Lesser General", "3", "lgpl-3.0"), ("Affero General", "3", "agpl-3.0")):
+        found = scan(gnu.format(name, version))
+        assert (found["labels"], found["score"]) == (label, 1.0)
+    assert scan(mpl)["labels"] == "mpl-2.0"
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    names = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    disclaimer = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    assert scan(bsd + disclaimer)["labels"] == "bsd-2-clause,bsd-text"
+    assert scan(bsd + names + disclaimer)["labels"] == "bsd-3-clause,bsd-text"
+    assert (scan(bsd)["labels"], scan(bsd)["score"]) == ("bsd-text", 0.5)
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
