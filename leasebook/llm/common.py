@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,3 +44,8 @@ def numbered(rows: DataFrame, group: str, section: str, order: list[Column], nam
     within = F.row_number().over(Window.partitionBy(group, section).orderBy(*order)) - 1
     return (rows.withColumn("_within", within).join(offsets, [group, section])
             .withColumn(name, F.col("_before") + F.col("_within")).drop("_before", "_within"))
+
+
+def spans(first: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]``, ``first[i] + 1``, ..., ``many[i]`` of them, for every i in a row."""
+    return np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())

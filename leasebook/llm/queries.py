@@ -14,9 +14,11 @@ from leasebook.llm.languages import detect_languages, learn_languages
 from leasebook.llm.licenses import license_scan
 from leasebook.llm.mixing import mixture
 from leasebook.llm.personal_data import personal_data
+from leasebook.llm.ranked_search import ranked_search
 from leasebook.llm.shards import byte_shards
 from leasebook.llm.token_counts import token_counts
 from leasebook.llm.token_files import token_files
+from leasebook.llm.warc import page_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +88,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document names or quotes."""
     return license_scan(table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest in wording to each benchmark item."""
+    return ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and describe each from the archives."""
+    return page_archives(table(spark, folder, "pages"))
