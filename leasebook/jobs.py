@@ -36,8 +36,9 @@ from leasebook.streaming import feeds as _feeds
 K = "contract_number"
 
 
-def _open(spark: SparkSession, source_dir: str, month_end: _dt.date):
-    return Sources(spark, source_dir), Calendar(month_end)
+def _open(spark: SparkSession, source_dir: str, month_end: _dt.date, run_date: _dt.date | None = None):
+    """The inputs and the calendar of a month; with ``run_date``, of the month before that day."""
+    return Sources(spark, source_dir), Calendar.for_run_date(run_date) if run_date else Calendar(month_end)
 
 
 def active_cohort(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
@@ -90,17 +91,19 @@ def grace_reconciliation(spark, source_dir, month_end=DEFAULT_MONTH_END) -> Data
     return _grace.grace_reconciliation(s.grace_of(month_end), _grace.grace_capture(s.payments, s.snapshots, cal))
 
 
-def incentive_base(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
-    s, cal = _open(spark, source_dir, month_end)
+def incentive_base(spark, source_dir, month_end=DEFAULT_MONTH_END, run_date=None) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end, run_date)
     return _report.incentive_base(s.snapshots, s.contracts, s.payments, s.forgiven, cal)
 
 
-def ageing_report(spark, source_dir, month_end=DEFAULT_MONTH_END, variant="cte", use_stored_facts=False) -> DataFrame:
-    """The monthly report.  With ``use_stored_facts`` it reads the table that
-    ``payment_facts_load`` keeps instead of the whole payment history."""
-    s, cal = _open(spark, source_dir, month_end)
+def ageing_report(spark, source_dir, month_end=DEFAULT_MONTH_END, variant="cte", use_stored_facts=False,
+                  run_date=None) -> DataFrame:
+    """The monthly report of ``month_end``, or of the month before ``run_date``.
+    With ``use_stored_facts`` it reads the table that ``payment_facts_load``
+    keeps instead of the whole payment history."""
+    s, cal = _open(spark, source_dir, month_end, run_date)
     facts = _facts.stored_facts(spark, _facts_root(spark, source_dir)) if use_stored_facts else None
-    return _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace_of(month_end), cal, variant, facts)
+    return _report.ageing_report(s.snapshots, s.contracts, s.payments, s.forgiven, s.grace_of(cal.month_end), cal, variant, facts)
 
 
 def repayment_status(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
@@ -268,24 +271,25 @@ def payment_allocation_waterfall(spark, source_dir, month_end=DEFAULT_MONTH_END)
     return _allocation.payment_allocation_waterfall(s.snapshots, s.payments, cal)
 
 
-def ageing_report_staged(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
-    s, cal = _open(spark, source_dir, month_end)
+def ageing_report_staged(spark, source_dir, month_end=DEFAULT_MONTH_END, run_date=None) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end, run_date)
     return _publish.ageing_report_staged(s, cal, work_dir(spark, "tables", source_tag(source_dir), "staged"))
 
 
-def ageing_publish(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
-    s, cal = _open(spark, source_dir, month_end)
+def ageing_publish(spark, source_dir, month_end=DEFAULT_MONTH_END, run_date=None) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end, run_date)
     return _publish.ageing_publish(s, cal, work_dir(spark, "tables", source_tag(source_dir), "ageing"))
 
 
-def ageing_export(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
-    s, cal = _open(spark, source_dir, month_end)
-    return _publish.ageing_export(s, cal, fresh_dir(spark, "exports", source_tag(source_dir), f"ageing-{month_end}"))
+def ageing_export(spark, source_dir, month_end=DEFAULT_MONTH_END, run_date=None) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end, run_date)
+    return _publish.ageing_export(s, cal, fresh_dir(spark, "exports", source_tag(source_dir), f"ageing-{cal.month_end}"))
 
 
 def ageing_backfill(spark, source_dir) -> DataFrame:
-    s = Sources(spark, source_dir)
-    return _publish.ageing_backfill(s, work_dir(spark, "tables", source_tag(source_dir), "ageing_history"))
+    """The report of all months.  Payments not seen before join the stored facts first."""
+    return _publish.ageing_backfill(Sources(spark, source_dir), work_dir(spark, "tables", source_tag(source_dir), "ageing_history"),
+                                    payment_facts_load(spark, source_dir))
 
 
 def grace_capture(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:

@@ -17,10 +17,8 @@ from pyspark.sql import types as T
 from leasebook.config import Calendar
 from leasebook.operators import status
 from leasebook.operators.grace import grace_capture
-from leasebook.operators.payments import contract_month_facts
 from leasebook.plans.report import AGEING_COLUMNS, ageing_report, incentive_base, merge_grace
 from leasebook.sources import Sources
-from leasebook.sources.storage import fresh_dir
 
 K = "contract_number"
 c = F.col
@@ -86,14 +84,35 @@ def ageing_publish(src: Sources, cal: Calendar, table_path: str) -> DataFrame:
     return read_month(src.spark, table_path, schema, cal.grace_end)
 
 
+#: Quotes are doubled, as spreadsheets expect, and no white space is cut off.
+_CSV = {"header": True, "escape": '"', "dateFormat": "yyyy-MM-dd",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EMPTY = "\0empty\0"
+ROWS_PER_EXPORT_FILE = 1_000_000
+
+
+def write_export(df: DataFrame, export_dir: str) -> None:
+    """Write comma-separated text with a header.  Text with a line break, a
+    quote or white space around it comes back as it was, and NULL differs from
+    empty text.  Files stay small enough that each is read by one task."""
+    df.write.mode("errorifexists").options(**_CSV).option("maxRecordsPerFile", ROWS_PER_EXPORT_FILE).csv(export_dir)
+
+
+def read_export(spark: SparkSession, schema: T.StructType, export_dir: str) -> DataFrame:
+    """An export as it was written.  The reader takes empty text for NULL, so
+    quoted empty text comes in under a name of its own."""
+    rows = spark.read.schema(schema).options(**_CSV).option("multiLine", True).option("emptyValue", _EMPTY).csv(export_dir)
+    texts = [field.name for field in schema if isinstance(field.dataType, T.StringType)]
+    return rows.withColumns({name: F.when(c(name) == _EMPTY, "").otherwise(c(name)) for name in texts})
+
+
 def ageing_export(src: Sources, cal: Calendar, export_dir: str) -> DataFrame:
-    """Export the month's report as comma-separated text with a header, written
-    by the executors, and return the exported rows read back with the report's
-    schema."""
+    """Export the month's report for spreadsheets, written by the executors, and
+    return the exported rows read back with the report's schema."""
     schema = ageing_schema(src.spark)
-    df = ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace_of(cal.month_end), cal)
-    df.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(export_dir)
-    return src.spark.read.schema(schema).option("header", True).csv(export_dir)
+    write_export(ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace_of(cal.month_end), cal),
+                 export_dir)
+    return read_export(src.spark, schema, export_dir)
 
 
 def reportable_months(snapshots: DataFrame) -> list[_dt.date]:
@@ -104,28 +123,32 @@ def reportable_months(snapshots: DataFrame) -> list[_dt.date]:
     return sorted(d for d in have if (d.replace(day=1) - _dt.timedelta(days=1)) in have)
 
 
-def ageing_backfill(src: Sources, table_path: str, months: list[_dt.date] | None = None) -> DataFrame:
+def ageing_backfill(src: Sources, table_path: str, facts: DataFrame, months: list[_dt.date] | None = None) -> DataFrame:
     """Run the report for every reportable month into one history table.
 
     Each month uses its own defaulters check from the table of all months; a
-    month without one is reported as if no contract had a grace row.
-    The payment history is reduced once to per-contract monthly facts, which
-    are written to a new folder under the shared checkpoint folder and read
-    by every month, instead of aggregating all transactions once per month.
-    Each month is its own job writing its own partition, so a restarted
-    backfill can rerun any month without touching the others.
+    month without one is reported as if no contract had a grace row.  ``facts``
+    is the stored table of monthly payment facts, so no month reads the payment
+    history.  Each month is its own job writing its own partition, so a
+    restarted backfill can rerun any month without touching the others.  A run
+    over all months also empties those that are no longer reportable.
     """
     spark = src.spark
     schema = ageing_schema(spark)
-    facts_path = fresh_dir(spark, "month_facts")
-    contract_month_facts(src.payments).write.parquet(facts_path)
-    facts = spark.read.parquet(facts_path)
-    for m in months or reportable_months(src.snapshots):
-        cal = Calendar(m)
-        report = ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace_history(m), cal,
+    nothing = spark.createDataFrame([], schema)
+    nothing.write.mode("append").partitionBy(PARTITION).parquet(table_path)
+    history = spark.read.schema(schema).parquet(table_path)
+    calendars = [Calendar(m) for m in (reportable_months(src.snapshots) if months is None else months)]
+    if months is None:
+        kept = [cal.grace_end for cal in calendars]
+        for (day,) in history.select(PARTITION).distinct().collect():  # one value per month
+            if day not in kept:
+                publish_month(nothing, table_path, PARTITION, day)
+    for cal in calendars:
+        report = ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace_history(cal.month_end), cal,
                                month_facts=facts)
         publish_month(report, table_path, PARTITION, cal.grace_end)
-    return src.spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
 
 
 def write_grace_table(src: Sources, cal: Calendar, table_path: str) -> DataFrame:

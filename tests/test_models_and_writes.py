@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from leasebook import jobs
 from leasebook.config import Calendar
 from leasebook.operators import models
+from leasebook.operators.payments import contract_month_facts as facts_of
 from leasebook.plans import publish
+from leasebook.plans.report import ageing_report
+from leasebook.schemas import GRACE_HISTORY, INPUTS
 from leasebook.sources import Sources, loaders
 from tests.oracle import duck
 
@@ -97,11 +100,37 @@ def test_export_round_trip_keeps_types_and_nulls(spark, small_dir):
     assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
 
 
-def test_backfill_month_matches_the_single_month_report(spark, small_dir):
-    src = Sources(spark, small_dir)
-    table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
+AWKWARD = [" before", "after ", "two\nlines", "two\r\nlines", "\r", 'say "so"', '"', "back\\slash\\", '\\"', "a,b", "", " ", "\t", "#", "NULL", None]
+
+
+def test_export_keeps_awkward_text(spark, small_dir, tmp_path):
+    """Names made up for this test hold blanks, line breaks, quotes and backslashes."""
+    rows = [(i, x, y, dt.date(2025, 1, 1)) for i, (x, y) in enumerate((x, y) for x in AWKWARD for y in AWKWARD)]
+    table = spark.createDataFrame(rows, "id int, first string, last string, day date")
+    publish.write_export(table, f"{tmp_path}/table")
+    assert sorted(map(tuple, publish.read_export(spark, table.schema, f"{tmp_path}/table").collect())) == rows
+
+    names = F.array(*(F.lit(text) for text in AWKWARD))
+    pick = lambda seed: F.element_at(names, 1 + F.pmod(F.hash("contract_number", F.lit(seed)), F.lit(len(AWKWARD))))
+    contracts = Sources(spark, small_dir).contracts.withColumns({"first_name": pick(1), "last_name": pick(2), "current_tm": pick(3)})
+    contracts.write.parquet(f"{tmp_path}/contracts.parquet")
+    src = Sources(spark, small_dir, paths={"contracts": f"{tmp_path}/contracts.parquet"})
     cal = Calendar()
-    hist = publish.ageing_backfill(src, table, months=[cal.previous_end, cal.month_end])
+    direct = ageing_report(src.snapshots, src.contracts, src.payments, src.forgiven, src.grace, cal)
+    back = publish.ageing_export(src, cal, f"{tmp_path}/report")
+    assert back.count() == direct.count() > 0
+    assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+
+
+def test_a_run_date_reports_the_month_before(spark, small_dir):
+    february = jobs.ageing_report(spark, small_dir, run_date=dt.date(2025, 3, 9))
+    assert {r[0] for r in february.select("report_reference_date").distinct().collect()} == {dt.date(2025, 3, 5)}
+
+
+def test_backfill_month_matches_the_single_month_report(spark, small_dir, tmp_path):
+    src, cal = Sources(spark, small_dir), Calendar()
+    facts = facts_of(src.payments)
+    hist = publish.ageing_backfill(src, f"{tmp_path}/history", facts, months=[cal.previous_end, cal.month_end])
     march = hist.where(F.col("report_reference_date") == F.lit(cal.grace_end))
     direct = jobs.ageing_report(spark, small_dir)
     assert march.exceptAll(direct).count() == 0 and direct.exceptAll(march).count() == 0
@@ -111,6 +140,27 @@ def test_backfill_month_matches_the_single_month_report(spark, small_dir):
     assert hist.select("report_reference_date").distinct().count() == 2
 
 
+def test_backfill_empties_months_that_lost_their_snapshots(spark, small_dir, tmp_path):
+    src, cal = Sources(spark, small_dir), Calendar()
+    recent = src.snapshots.where(F.col("report_date") >= F.lit(cal.months_back(2)))
+    recent.write.parquet(f"{tmp_path}/all.parquet")
+    recent.where(F.col("report_date") != F.lit(cal.month_end)).write.parquet(f"{tmp_path}/less.parquet")
+    recent.where("false").write.parquet(f"{tmp_path}/none.parquet")
+    months = []
+    for name in ("all", "less", "none"):
+        part = Sources(spark, small_dir, paths={"snapshots": f"{tmp_path}/{name}.parquet"})
+        hist = publish.ageing_backfill(part, f"{tmp_path}/history", facts_of(src.payments))
+        months.append({r[0] for r in hist.select("report_reference_date").distinct().collect()})
+    assert months == [{dt.date(2025, 3, 5), dt.date(2025, 4, 5)}, {dt.date(2025, 3, 5)}, set()]
+
+
+def test_backfill_of_empty_inputs_is_an_empty_table(spark, tmp_path):
+    for name, schema in {**INPUTS, "grace_history": GRACE_HISTORY}.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    hist = jobs.ageing_backfill(spark, str(tmp_path))
+    assert hist.count() == 0 and len(hist.columns) == 48
+
+
 def test_a_rerun_without_rows_empties_its_month_only(spark):
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = spark.createDataFrame([("a", "x")], "contract_number string, day string")
