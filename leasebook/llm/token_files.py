@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,13 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasebook.llm.common import saved
+from leasebook.llm.common import saved, spans
 from leasebook.sources.storage import fresh_dir
 
 #: Unicode white space.  A byte-level vocabulary never joins a character to white space on its right.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+LETTERS = frozenset(ascii_letters)
 KNOWN_PIECES, KNOWN_IDS = 1 << 19, 1 << 22
 TEXT_CHUNK = 1 << 22
 ROWS_PER_BATCH = 512
@@ -53,9 +55,9 @@ class Encoder:
 
     Texts are cut only before white space that follows another character,
     where the tokenizer cuts as well, so the ids are those of the whole text.
-    Texts that contain a special token's string are encoded whole.  Known
-    pieces are forgotten when there are more than ``KNOWN_PIECES`` or they hold
-    more than ``KNOWN_IDS`` ids.
+    Texts that contain a special token's string are encoded whole.  When there
+    are more than ``KNOWN_PIECES`` pieces or they hold more than ``KNOWN_IDS``
+    ids, those that came up only once are forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -65,18 +67,38 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = Numbers()
+        # Marks that no token joins to a letter before them: "word," is the ids of "word" and that of ",".
+        joined = {token[at + 1] for token in self.tokenizer.get_vocab() for at in range(len(token) - 1) if token[at] in ascii_letters}
+        self.marks = {mark: self.tokenizer.token_to_id(mark) for mark in ".,;:!?" if mark not in joined}
+        self.known, self.used = Numbers(), np.empty(0, np.int64)
         self.ids, self.starts, self.lengths = np.empty(0, self.dtype), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), self.dtype, int(lengths.sum()))
+    def _forget(self) -> None:
+        kept = np.flatnonzero(self.used > 1)
+        if len(kept) > KNOWN_PIECES // 2 or self.lengths[kept].sum() > KNOWN_IDS // 2:
+            kept = kept[:0]
+        pieces, self.known = list(self.known), Numbers()
+        self.known.update((pieces[i], number) for number, i in enumerate(kept.tolist()))
+        self.ids, self.lengths = self.ids[spans(self.starts[kept], self.lengths[kept])], self.lengths[kept]
+        self.starts, self.used = np.cumsum(self.lengths) - self.lengths, 0 * self.lengths
+
+    def _learn(self) -> None:
+        new, first = self.known.new, len(self.lengths)
+        # Words before a mark that were not known either join the new pieces.
+        before = {i: self.known[piece[:-1]] for i, piece in enumerate(new[:])
+                  if piece[-1] in self.marks and piece[-2:-1] in LETTERS}
+        plain = [piece for i, piece in enumerate(new) if i not in before]
+        encoded = (e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False))
+        found = [None if i in before else next(encoded) for i in range(len(new))]
+        for i, word in before.items():
+            ids = found[word - first] if word >= first else self.ids[self.starts[word]:][:self.lengths[word]].tolist()
+            found[i] = [*ids, self.marks[new[i][-1]]]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(chain.from_iterable(found), self.dtype, int(lengths.sum()))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.ids, self.lengths = np.concatenate([self.ids, flat]), np.concatenate([self.lengths, lengths])
+        self.used = np.pad(self.used, (0, len(found)))
+        self.known.new = []
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -85,11 +107,11 @@ class Encoder:
             self._forget()
         which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, sum(map(len, cut)))
         if self.known.new:
-            self._learn(self.known.new)
-            self.known.new = []
+            self._learn()
+        self.used += np.bincount(which, minlength=len(self.used))
         lengths = self.lengths[which]
         ends = np.cumsum(lengths)
-        at = np.repeat(self.starts[which] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+        at = spans(self.starts[which], lengths)
         ends = np.concatenate([[0], ends])
         return self.ids[at], np.diff(ends[np.concatenate([[0], np.cumsum([len(p) for p in cut])])])
 
@@ -135,19 +157,23 @@ class ShardWriter:
         self.waiting += len(ids)
         self.total += len(ids)
         if self.waiting >= self.length * ROWS_PER_BATCH:
-            self._write(self.waiting // self.length * self.length)
-
-    def _write(self, n: int) -> None:
-        ids, ends = np.concatenate(self.ids), np.concatenate(self.ends)
-        pad = max(0, n - len(ids))
-        columns = [np.pad(ids[:n], (0, pad)), np.arange(n) < len(ids), np.pad(ends[:n], (0, pad))]
-        self.file.write_batch(pa.record_batch([pa.FixedSizeListArray.from_arrays(pa.array(x), self.length)
-                                               for x in columns], schema=self.schema))
-        self.ids, self.ends, self.waiting = [ids[n:]], [ends[n:]], max(0, len(ids) - n)
+            self._write()
+
+    def _write(self, all_: bool = False) -> None:
+        """Write full batches, and with ``all_`` also what is left, padded to whole sequences."""
+        ids, ends, step = np.concatenate(self.ids), np.concatenate(self.ends), self.length * ROWS_PER_BATCH
+        stop = len(ids) if all_ else len(ids) // step * step
+        for at in range(0, stop, step):
+            some = ids[at:at + step]
+            pad = -len(some) % self.length
+            columns = [np.pad(some, (0, pad)), np.arange(len(some) + pad) < len(some), np.pad(ends[at:at + step], (0, pad))]
+            self.file.write_batch(pa.record_batch([pa.FixedSizeListArray.from_arrays(pa.array(x), self.length)
+                                                   for x in columns], schema=self.schema))
+        self.ids, self.ends, self.waiting = [ids[stop:]], [ends[stop:]], len(ids) - stop
 
     def close(self) -> None:
         if self.waiting:
-            self._write(-(-self.waiting // self.length) * self.length)
+            self._write(all_=True)
         self.file.close()
 
 
@@ -203,6 +229,13 @@ def open_shard(path: str) -> tuple[pa.ipc.RecordBatchFileReader, pa.Table]:
             pa.ipc.open_file(store.open_input_file(f"{at}.documents.arrow")).read_all())
 
 
+def read_sequence(sequences: pa.ipc.RecordBatchFileReader, number: int) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Ids, token mask and end-of-document mask of one sequence of a shard, as slices
+    of the file.  All batches but the last have equally many sequences."""
+    batch, row = divmod(number, sequences.get_batch(0).num_rows)
+    return tuple(column[row].values for column in sequences.get_batch(batch).columns)
+
+
 def _runs(sequences: pa.ipc.RecordBatchFileReader) -> Iterator[np.ndarray]:
     """The ids of a shard without padding, batch by batch."""
     for i in range(sequences.num_record_batches):

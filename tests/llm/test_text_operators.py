@@ -15,7 +15,7 @@ from leasebook.llm.languages import detect_languages, learn_languages
 from leasebook.llm.licenses import Scanner, license_scan
 from leasebook.llm.personal_data import personal_data
 from leasebook.llm.token_counts import token_counts
-from leasebook.llm.token_files import open_shard, read_token_files, token_files, write_token_files
+from leasebook.llm.token_files import Encoder, open_shard, read_sequence, read_token_files, token_files, write_token_files
 
 
 def table(df):
@@ -45,6 +45,21 @@ def test_token_sequences_are_equal_long_slices(docs, tokenizers, tmp_path):
         assert all_rows.schema.field("input_ids").type.list_size == 64 and len(ids) == 64 * len(all_rows)
         assert real.sum() == shard["n_tokens"] and real[:shard["n_tokens"]].all()
         assert (np.flatnonzero(ends) + 1 == np.cumsum(listed["n_tokens"].to_numpy())).all()
+        for i in {0, len(all_rows) // 2, len(all_rows) - 1}:
+            one = [part.to_numpy(zero_copy_only=False) for part in read_sequence(sequences, i)]
+            assert all((part == whole[64 * i:64 * i + 64]).all() for part, whole in zip(one, (ids, real, ends)))
+
+
+def test_token_encoder_keeps_its_ids_when_it_forgets(rows, tokenizers, monkeypatch):
+    monkeypatch.setattr("leasebook.llm.token_files.KNOWN_PIECES", 300)
+    file = os.path.join(tokenizers, "byte_bpe_50k.json")
+    encoder, tokenizer = Encoder(file), Tokenizer.from_file(file)
+    texts = [text or "" for _, text, *_ in rows] + ["one, two, one. two! é, A, ,, ?. x.. don't. 5. a\u0301, ßa;"]
+    for start in range(0, 2 * len(texts), 7):
+        some = (texts * 2)[start:start + 7]
+        ids, lengths = encoder.encode(some)
+        want = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        assert lengths.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
 
 
 def test_token_counts_equal_the_library(docs, rows, nothing, tokenizers):
