@@ -11,14 +11,18 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasebook.llm.common import saved, spread
+from leasebook.llm.common import saved, spans, spread
 
 BASE, MODULUS = 1_000_003, (1 << 61) - 1
-BLOCK_BYTES = 32 << 20
+MIX = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_BYTES = 16 << 20
+#: Items of fewer words are found only where they are the whole text.
+SHORTEST = 3
 #: How the Unicode names of characters begin whose scripts put no spaces between words.
 UNSPACED = ("CJK ", "IDEOGRAPHIC ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "THAI ", "LAO ", "KHMER ",
             "MYANMAR ", "TAI ", "NEW TAI ", "BALINESE ", "JAVANESE ", "YI ", "HENTAIGANA ", "TANGUT ", "NUSHU ")
@@ -97,39 +101,63 @@ def greedy_tiles(item: list[int], text: list[int], shortest: int) -> list[tuple[
     return tiles
 
 
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words.  Unequal runs may share one: tiling compares the words."""
+    hashes = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for i in range(size):
+        hashes = (hashes ^ words[i:i + len(hashes)].astype(np.uint64)) * MIX
+        hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
 class Benchmark:
-    """Items of a benchmark with their runs of ``seed`` words for lookup."""
+    """Items of a benchmark with the places of their runs of ``seed`` words, in the
+    order of the runs' hashes.  A shorter item is one run."""
 
     def __init__(self, items: list[tuple[int, str]], seed: int):
-        self.seed, self.numbers, self.items, self.runs = seed, {}, [], defaultdict(list)
+        self.numbers, self.items, runs = {}, [], defaultdict(list)
         for item_id, text in items:
-            words = [self.numbers.setdefault(word, len(self.numbers)) for word in split_words(text)]
-            for i in range(len(words) - seed + 1):
-                self.runs[tuple(words[i:i + seed])].append((len(self.items), i))
-            self.items.append((item_id, words))
+            words = np.array([self.numbers.setdefault(word, len(self.numbers)) for word in split_words(text)], np.int32)
+            if len(words):
+                size = min(seed, len(words))
+                hashes = _run_hashes(words, size)
+                runs[size].append((hashes, np.full(len(hashes), len(self.items), np.int32), np.arange(len(hashes), dtype=np.int32)))
+                self.items.append((item_id, words))
+        self.runs = {}
+        for size, parts in runs.items():
+            hashes, item, at = (np.concatenate(part) for part in zip(*parts))
+            order = np.argsort(hashes, kind="stable")
+            self.runs[size] = hashes[order], item[order], at[order]
 
     def covered(self, text: str, least: float) -> Iterator[tuple[int, int, float]]:
         """(item_id, covered words, share) of the items that tiles of ``text`` cover to ``least`` or more."""
-        number, seed = self.numbers.get, self.seed
-        words = [number(word, -1) for word in split_words(text)]
-        shared, known = defaultdict(lambda: (set(), set())), 0
-        for i, word in enumerate(words):
-            known = known + 1 if word >= 0 else 0
-            if known >= seed:
-                for item, at in self.runs.get(tuple(words[i - seed + 1:i + 1]), ()):
-                    shared[item][0].update(range(at, at + seed))
-                    shared[item][1].update(range(i - seed + 1, i + 1))
-        for item, (in_item, in_text) in shared.items():
-            item_id, wanted = self.items[item]
-            if len(in_item) < least * len(wanted):
-                continue  # tiles cover no more than the shared runs do
-            kept, last = [], -1
-            for i in sorted(in_text):  # the rest of the text is in no tile; a gap keeps runs apart
-                kept += [words[i]] if i == last + 1 else [-1, words[i]]
-                last = i
-            found = sum(length for _, _, length in greedy_tiles(wanted, kept, seed))
-            if found >= least * len(wanted):
-                yield item_id, found, found / len(wanted)
+        number = self.numbers.get
+        words = np.array([number(word, -1) for word in split_words(text)], np.int32)
+        for size, (hashes, item, at) in self.runs.items():
+            if size > len(words) or size < SHORTEST and size != len(words):
+                continue
+            wanted = _run_hashes(words, size)
+            low = np.searchsorted(hashes, wanted)
+            hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == wanted)
+            many = np.searchsorted(hashes, wanted[hit], "right") - low[hit]
+            run, place = spans(low[hit], many), np.repeat(hit, many)
+            order = np.argsort(item[run], kind="stable")
+            run, place = run[order], place[order]
+            for some in np.split(np.arange(len(run)), np.flatnonzero(np.diff(item[run])) + 1) if len(run) else ():
+                yield from self._tiled(int(item[run[some[0]]]), at[run[some]], words, place[some], size, least)
+
+    def _tiled(self, item: int, in_item: np.ndarray, words: np.ndarray, in_text: np.ndarray, size: int,
+               least: float) -> Iterator[tuple[int, int, float]]:
+        """The item, if tiles cover enough of it; runs of ``size`` words are shared at the given places."""
+        (item_id, wanted), run = self.items[item], np.arange(size)
+        if len(np.unique(in_item[:, None] + run)) < least * len(wanted):
+            return  # tiles cover no more than the shared runs do
+        shared = np.unique(in_text[:, None] + run)
+        # The rest of the text is in no tile; a gap keeps runs apart.
+        kept = np.insert(words[shared], np.flatnonzero(np.diff(shared) > 1) + 1, -1)
+        found = sum(length for _, _, length in greedy_tiles(wanted.tolist(), kept.tolist(), size))
+        if found >= least * len(wanted):
+            yield item_id, found, found / len(wanted)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, least: float = 0.8) -> DataFrame:
@@ -138,8 +166,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, seed: int = 5, least:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Words are
     compared without case (A-Z) and punctuation; in scripts without spaces each character
-    is one.  Null texts match nothing, nor do items shorter than ``seed`` words.  The items
-    go to the tasks in blocks of about 32 MB, one pass over the documents for each, so a
+    is one.  Null texts match nothing.  An item shorter than ``seed`` words must occur as a
+    whole, and one of a word or two must be the whole text, as it says little inside others.  The items
+    go to the tasks in blocks of about 16 MB, one pass over the documents for each, so a
     benchmark may have any size; repeated rows count once.
     """
     items = saved(benchmark.select("item_id", "text").dropna(subset=["text"]).distinct(), "items")

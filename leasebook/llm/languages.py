@@ -16,14 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leasebook.llm.common import spread
 
 c = F.col
 DIMENSIONS = 1024
-#: Letters whose code points are a multiple of this apart share a vector.
+#: How many vectors there are: one for gaps between words, and one for all letters whose code points are a
+#: multiple of ``ALPHABET - 1`` apart.
 ALPHABET = 4096
-GAP = 32
+GAP = 0
+#: Sequences whose vectors are in memory at once.
+SEQUENCES = 1 << 14
 UNKNOWN = "und"
 TEXT_CHUNK = 1 << 20
 
@@ -48,7 +52,7 @@ def _sequences(text: str) -> tuple[np.ndarray, np.ndarray]:
     real = _letters()[points]
     if not real.any():
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    points = np.concatenate([[GAP], np.where(real, points % ALPHABET, GAP), [GAP]]).astype(np.int64)
+    points = np.concatenate([[GAP], np.where(real, 1 + points % (ALPHABET - 1), GAP), [GAP]]).astype(np.int64)
     points = points[np.concatenate([[True], (points[1:] != GAP) | (points[:-1] != GAP)])]
     return np.unique((points[:-2] * ALPHABET + points[1:-1]) * ALPHABET + points[2:], return_counts=True)
 
@@ -58,19 +62,21 @@ def profiles(texts: list[str]) -> np.ndarray:
     counted = [_sequences(text) for text in texts]
     known = np.unique(np.concatenate([codes for codes, _ in counted])) if counted else np.empty(0, np.int64)
     first, second, third = _letter_vectors()
-    bound = (first[known // ALPHABET ** 2] * second[known // ALPHABET % ALPHABET] * third[known % ALPHABET])
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
-    for row, (codes, counts) in zip(out, counted):
-        if len(codes):
-            row[:] = counts.astype(np.float32) @ bound[np.searchsorted(known, codes)].astype(np.float32)
-            row /= np.linalg.norm(row) or 1
-    return out
+    for start in range(0, len(known), SEQUENCES):
+        some = known[start:start + SEQUENCES]
+        bound = first[some // ALPHABET ** 2] * second[some // ALPHABET % ALPHABET] * third[some % ALPHABET]
+        for row, (codes, counts) in zip(out, counted):
+            low, high = np.searchsorted(codes, [some[0], some[-1] + 1])
+            if low < high:
+                row += counts[low:high].astype(np.float32) @ bound[np.searchsorted(some, codes[low:high])].astype(np.float32)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1)
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """A batch in pieces of bounded text length, with the texts."""
+    """A batch in pieces of bounded text length, with the texts of its first column."""
     start, length, texts = 0, 0, []
-    for i, text in enumerate(batch.column(1)):
+    for i, text in enumerate(batch.column(0)):
         texts.append(text.as_py() or "")
         length += len(texts[-1])
         if length >= TEXT_CHUNK or i + 1 == len(batch):
@@ -84,7 +90,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 20_000) -> di
     Fits on about ``texts_per_language`` texts of each language at most,
     chosen by a hash of the text; rows without a text or language are ignored.
     """
-    labelled = labelled.select("lang", "text").dropna()
+    labelled = labelled.select("text", "lang").dropna()
     rates = [F.lit(x) for row in labelled.groupBy("lang").count().collect()
              for x in (row["lang"], min(1.0, texts_per_language / row["count"]))]
     if not rates:
@@ -95,7 +101,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 20_000) -> di
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for part, texts in _parts(batch):
-                vectors, languages = profiles(texts), np.array(part.column(0).to_pylist(), object)
+                vectors, languages = profiles(texts), np.array(part.column(1).to_pylist(), object)
                 for language in set(languages):
                     sums[language] = sums.get(language, 0) + vectors[languages == language].sum(0, np.float64)
         yield pa.record_batch({"lang": pa.array(list(sums), pa.string()),
@@ -109,12 +115,13 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 20_000) -> di
     return {language: total / (np.linalg.norm(total) or 1) for language, total in sorted(learned.items())}
 
 
-def detect_languages(docs: DataFrame, languages: dict[str, np.ndarray]) -> DataFrame:
-    """doc_id, lang_pred and score of every row of ``docs`` (doc_id, text).
+def detect_languages(docs: DataFrame, languages: dict[str, np.ndarray], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, lang_pred and score of every row of ``docs`` (text).
 
     ``score`` is the cosine with the language's vector, 0 where it is
     negative.  A null text, one without letters, and every text when no
     language was learned get ``und`` with score 0; ties go to the first name.
+    Columns of ``keep`` must not be called lang_pred or score.
     """
     names = np.array([*languages, UNKNOWN], object)
     known = np.stack([*languages.values(), np.zeros(DIMENSIONS)]).astype(np.float32)
@@ -126,7 +133,11 @@ def detect_languages(docs: DataFrame, languages: dict[str, np.ndarray]) -> DataF
                 cosines = vectors @ known.T
                 best = np.where(vectors.any(1), cosines[:, :-1].argmax(1) if len(names) > 1 else 0, len(names) - 1)
                 score = np.clip(cosines[np.arange(len(best)), best].astype(float), 0, 1)
-                yield pa.record_batch({"doc_id": part.column(0), "lang_pred": pa.array(names[best], pa.string()),
-                                       "score": pa.array(score)})
-
-    return docs.select("doc_id", "text").mapInArrow(detect, "doc_id long, lang_pred string, score double")
+                found = [pa.array(names[best], pa.string()), pa.array(score)]
+                yield pa.record_batch([*(part.column(i) for i in places), *found], [*keep, "lang_pred", "score"])
+
+    columns = ["text", *(name for name in keep if name != "text")]
+    places, texts = [columns.index(name) for name in keep], docs.select(*(c(f"`{name}`") for name in columns))
+    schema = T.StructType([*(texts.schema[i] for i in places), T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    return texts.mapInArrow(detect, schema)

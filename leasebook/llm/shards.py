@@ -20,14 +20,14 @@ PLACE, TEXT, DOCUMENT = 20, 20, 20
 BIN_BITS = 15
 
 
-def prefix_value(text: Column) -> Column:
-    """A number in the order of a string's first six bytes; 0 for null."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.encode(F.substring(text, 1, 6), "utf-8")), 12, "0"), 16, 10), F.lit("0")).cast("double")
+def place_of(name: Column) -> Column:
+    """Where a name lies along a dimension: names in no order, but each at a place of its own."""
+    return F.when(name.isNull(), 0).otherwise(1 + spread(name, 1 << PLACE)).cast("double")
 
 
 def metadata(docs: DataFrame) -> dict[str, Column]:
     """The dimensions used for ``documents``: source, language and length."""
-    return {"source": prefix_value(c("source")), "language": prefix_value(c("lang")),
+    return {"source": place_of(c("source")), "language": place_of(c("lang")),
             "length": F.log1p(F.coalesce(F.length("text"), F.lit(0)).cast("double"))}
 
 

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leasebook.llm.embedding_links import embedding_links, linked_pairs
@@ -58,6 +59,12 @@ def test_byte_shards(docs, rows, nothing):
     assert byte_shards(docs, target_bytes=10**9).agg({"shard": "max"}).first()[0] == 0
 
 
+def test_sources_with_a_common_beginning_part(spark):
+    rows = [(i, f"text {i:04}", None, f"common_crawl_{'ab'[i % 2]}") for i in range(400)]
+    got = byte_shards(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), shards=2).collect()
+    assert {(r["doc_id"] % 2, r["shard"]) for r in got} in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})
+
+
 def test_linked_pairs_are_exact():
     rng = np.random.default_rng(2)
     a = rng.normal(size=(300, 48))
@@ -141,6 +148,18 @@ def test_pipeline_stages_tell_rows_with_equal_or_no_ids_apart(spark, tmp_path):
     assert all(abs(mixed[s] - targets[s]) <= 20 for s in targets)
 
 
+def test_pipeline_fills_in_missing_languages(spark, docs, tmp_path):
+    odd = docs.where("doc_id < 220").withColumns({"lang": F.expr("if(doc_id % 5 = 0, null, lang)"), "_metadata": F.lit(1), "lang_pred": F.lit("x")})
+    odd.write.parquet(f"{tmp_path}/odd.parquet")
+    odd = spark.read.parquet(f"{tmp_path}/odd.parquet")
+    kept = corpus_pipeline.keep_languages(spark, odd, str(tmp_path))
+    assert kept.schema == odd.schema
+    was = {r["doc_id"]: r["lang"] for r in docs.collect()}
+    long = [(r["lang"], was[r["doc_id"]]) for r in kept.collect() if len(r["text"]) > 40]
+    assert len(long) > 100 and sum(a == b for a, b in long) >= 0.99 * len(long)
+    assert corpus_pipeline.drop_near_duplicates(spark, odd, str(tmp_path)).schema == odd.schema
+
+
 def test_pipeline_keeps_texts_without_any_labels(spark, tmp_path):
     rows = [(1, "some words"), (None, "漢字"), (3, None), (4, "12 + 3"), (5, "")]
     docs = spark.createDataFrame([(*row, None) for row in rows], "doc_id long, text string, lang string")

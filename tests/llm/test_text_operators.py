@@ -1,6 +1,8 @@
 import os
+import random
 import re
 import struct
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -9,6 +11,7 @@ import numpy as np
 import xxhash
 from tokenizers import Tokenizer
 
+from leasebook.llm import languages
 from leasebook.llm.benchmark_leaks import benchmark_leaks, greedy_tiles
 from leasebook.llm.fingerprints import near_duplicates, near_pairs
 from leasebook.llm.languages import detect_languages, learn_languages
@@ -122,6 +125,19 @@ def test_languages_on_texts_not_learned_from(docs, rows, nothing):
     assert {r["lang_pred"] for r in detect_languages(docs, learn_languages(nothing)).collect()} == {"und"}
 
 
+def test_profiles_equal_adding_up_every_sequence(monkeypatch):
+    monkeypatch.setattr("leasebook.llm.languages.SEQUENCES", 50)
+    rng = random.Random(8)
+    texts = ["One two, one; TWO", "造", "怠 造", "", "12 3", "é\u0301 a", "".join(rng.choices("abcdeéœ漢 -", k=900))]
+    vectors = languages._letter_vectors()[2]
+    for text, got in zip(texts, languages.profiles(texts)):
+        words = "".join(x if unicodedata.category(x)[0] == "L" else " " for x in text.lower()).split()
+        places = [0, *(place for word in words for place in [*(1 + ord(x) % 4095 for x in word), 0])]
+        want = sum((np.roll(vectors[a], 2) * np.roll(vectors[b], 1) * vectors[c] for a, b, c in zip(places, places[1:], places[2:])),
+                   np.zeros(languages.DIMENSIONS))
+        assert np.allclose(got, want / (np.linalg.norm(want) or 1), atol=1e-5) and got.any() == bool(words)
+
+
 def test_tiles_cover_reordered_passages():
     item = list(range(30))
     assert sum(n for *_, n in greedy_tiles(item, [99, *item[15:], 98, *item[:15]], 5)) == 30
@@ -136,11 +152,39 @@ def test_benchmark_leaks(spark, nothing):
     texts = {10: f"before {item} after", 11: " ".join(["so", *words[20:], "and", *words[:20]]).upper(), 12: " ".join(words[:30]),
              13: ", ".join(words), 14: "too short", 15: None, 16: "", 17: item + " " + other, 18: " ".join(reversed(words))}
     found = benchmark_leaks(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), benchmark)
-    assert table(found.select("doc_id", "item_id")) == Counter([(10, 1), (11, 1), (13, 1), (17, 1), (17, 2)])
+    assert table(found.select("doc_id", "item_id")) == Counter([(10, 1), (11, 1), (13, 1), (14, 4), (17, 1), (17, 2)])
     assert benchmark_leaks(nothing, benchmark).count() == 0
     assert benchmark_leaks(nothing, benchmark.where("item_id < 0")).count() == 0
 
 
+def test_short_items_are_found_whole(spark):
+    # Made up for this test.
+    items = [(1, "name that old tune"), (2, "who now"), (3, "tell me why")]
+    texts = [(1, "They asked: name that OLD tune!"), (2, "name that tune"), (3, "Who, now?"), (4, "and who now or never"), (5, "why me tell me, why")]
+    found = benchmark_leaks(*(spark.createDataFrame(rows, f"{name} long, text string") for rows, name in ((texts, "doc_id"), (items, "item_id"))))
+    assert table(found) == Counter([(1, 1, 4, 1.0), (3, 2, 2, 1.0), (5, 3, 3, 1.0)])
+
+
+def test_benchmark_leaks_equal_tiling_every_pair(spark):
+    rng = random.Random(6)
+    words = lambda n: [rng.choice("abcdefgh") for _ in range(n)]
+    items = [(i, words(rng.choice([5, 8, 20, 40]))) for i in range(12)]
+    texts = []
+    for i in range(120):
+        item, text = rng.choice(items)[1], words(rng.choice([3, 30, 200]))
+        cut = rng.randrange(len(item))
+        texts.append((i, [*text, *item[cut:], *words(i % 3), *item[:cut], *text[:9]]))
+    want = Counter()
+    for doc_id, text in texts:
+        for item_id, item in items:
+            n = sum(length for *_, length in greedy_tiles([ord(x) for x in item], [ord(x) for x in text], 5))
+            if n >= 0.8 * len(item):
+                want[doc_id, item_id, n, n / len(item)] += 1
+    found = benchmark_leaks(*(spark.createDataFrame([(i, " ".join(x)) for i, x in rows], f"{name} long, text string")
+                              for rows, name in ((texts, "doc_id"), (items, "item_id"))))
+    assert table(found) == want and len(want) > 80
+
+
 def test_benchmark_leaks_in_any_script(spark):
     # Sentences made up for this test.
     items = ["水在标准大气压下的沸点是多少度？", "日本で一番高い山は何ですか。", "เมืองหลวงของประเทศไทยคืออะไร", "«Où est né l’auteur» — demande Zoé…"]
