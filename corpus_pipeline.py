@@ -7,8 +7,7 @@ columns of ``docs``.  Stages decide row by row, also where doc_id is null or rep
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasebook.llm.benchmark_leaks import benchmark_leaks
@@ -24,22 +23,16 @@ from leasebook.sources.storage import fresh_dir
 def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a column that tells its rows apart, and that column's name.
 
-    The key is a row's place in its file, the same whenever it is read, so the
-    texts need no second copy.  Documents that come from no file are stored first.
+    Where every row has a doc_id of its own, that is the key.  Otherwise the
+    rows are numbered and stored, so that a row keeps its number.
     """
-    try:
-        docs.select("_metadata.row_index").schema
-    except AnalysisException:
-        docs = saved(docs, "documents")
     row, taken = "row", {name.lower() for name in docs.columns}
     while row in taken:
         row += "_"
-    paths = docs.select(F.col("_metadata.file_path").alias("path")).distinct()
-    files = saved(paths.select("path", F.row_number().over(Window.orderBy("path")).cast("long").alias("file")), "files")
-    placed = docs.select("*", F.col("_metadata.file_path").alias(f"{row}_path"), F.col("_metadata.row_index").alias(f"{row}_index"))
-    key = F.shiftleft(files["file"], 40) + F.col(f"{row}_index")
-    joined = placed.join(F.broadcast(files), F.col(f"{row}_path") == files["path"])
-    return joined.select(*(placed[f"`{name}`"] for name in docs.columns), key.alias(row)), row
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("doc_id is null or rows > 1")
+    if shared.head(1):
+        return saved(docs.withColumn(row, F.monotonically_increasing_id()), "documents"), row
+    return docs.withColumn(row, F.col("doc_id")), row
 
 
 def _by_row(docs: DataFrame, row: str) -> DataFrame:
@@ -55,12 +48,16 @@ def _without(docs: DataFrame, row: str, rejected: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
+    """Drop documents in no language (null texts and those without a letter) and
+    fill in ``lang`` where it is missing, as learned from the other documents."""
     languages = learn_languages(docs)
     if not languages:  # without labels no text has a known language
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    docs, row = _keyed(docs)
-    return _without(docs, row, detect_languages(_by_row(docs, row), languages).where(F.col("lang_pred") == UNKNOWN))
+    # Numbered names cannot clash with those of the prediction.
+    names = {name: "text" if name == "text" else f"kept_{i}" for i, name in enumerate(docs.columns)}
+    found = detect_languages(docs.toDF(*names.values()), languages, keep=tuple(names.values())).where(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn(names["lang"], F.coalesce(names["lang"], "lang_pred")).select(
+        *(F.col(kept).alias(name) for name, kept in names.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
