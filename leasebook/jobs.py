@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from leasebook.config import DEFAULT_MONTH_END, DEFAULT_RUN_DATE, Calendar
 from leasebook.operators import allocation as _allocation
 from leasebook.operators import audits as _audits
+from leasebook.operators import devices as _devices
+from leasebook.operators import gaps as _gaps
 from leasebook.operators import grace as _grace
 from leasebook.operators import graph as _graph
+from leasebook.operators import levels as _levels
 from leasebook.operators import models as _models
 from leasebook.operators import payments as _payments
 from leasebook.operators import population as _population
@@ -23,6 +26,7 @@ from leasebook.operators import portfolio as _portfolio
 from leasebook.operators import recoveries as _recoveries
 from leasebook.operators import schedule as _schedule
 from leasebook.operators import sketches as _sketches
+from leasebook.operators import survival as _survival
 from leasebook.plans import closing as _closing
 from leasebook.plans import facts as _facts
 from leasebook.plans import publish as _publish
@@ -324,6 +328,25 @@ def reversal_matching(spark, source_dir) -> DataFrame:
     return _recoveries.reversal_matching(Sources(spark, source_dir).payments)
 
 
+def device_overlaps(spark, source_dir) -> DataFrame:
+    return _devices.device_overlaps(Sources(spark, source_dir).snapshots)
+
+
+def default_free_curve(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _survival.default_free_curve(s.snapshots, cal)
+
+
+def agent_level_shifts(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _levels.agent_level_shifts(s.payments, s.contracts, cal)
+
+
+def snapshot_gap_fill(spark, source_dir) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return _gaps.snapshot_gap_fill(s.snapshots, s.payments, fresh_dir(spark, "completed", source_tag(source_dir)))
+
+
 def source_validation(spark, source_dir) -> DataFrame:
     return _loaders.source_validation(Sources(spark, source_dir), fresh_dir(spark, "validated", source_tag(source_dir)))
 

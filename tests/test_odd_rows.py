@@ -18,12 +18,13 @@ from tests.test_against_sql import CASES
 # Jobs whose answer depends on the choice between distinct snapshot rows that
 # share a loaded_at; that choice is free.
 TIE_DEPENDENT = {"ageing_variant_diff", "agent_portfolio_summary", "arrears_position", "collection_efficiency",
-                 "customer_exposure", "grace_merge", "portfolio_at_risk", "snapshots_load", "status_history",
+                 "customer_exposure", "default_free_curve", "device_overlaps", "grace_merge", "portfolio_at_risk", "snapshot_gap_fill", "snapshots_load",
+                 "status_history",
                  "vintage_curve"}
 
 # Of those, the ones keyed by contract are still compared on every contract
 # without a tie.
-PER_CONTRACT = sorted({"ageing_variant_diff", "arrears_position", "grace_merge", "snapshots_load", "status_history"})
+PER_CONTRACT = sorted({"ageing_variant_diff", "arrears_position", "grace_merge", "snapshot_gap_fill", "snapshots_load", "status_history"})
 
 RUN_ONLY = ["ageing_report", "ageing_report_staged", "incentive_base", "repayment_status", "collection_amounts",
             "monthly_status", "final_status", "agent_incentive_payout", "final_status_summary",
