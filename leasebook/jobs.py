@@ -19,6 +19,7 @@ from leasebook.operators import gaps as _gaps
 from leasebook.operators import grace as _grace
 from leasebook.operators import graph as _graph
 from leasebook.operators import levels as _levels
+from leasebook.operators import lookalikes as _lookalikes
 from leasebook.operators import models as _models
 from leasebook.operators import payments as _payments
 from leasebook.operators import population as _population
@@ -296,6 +297,10 @@ def ageing_backfill(spark, source_dir) -> DataFrame:
                                     payment_facts_load(spark, source_dir))
 
 
+def ageing_dashboard(spark, source_dir) -> DataFrame:
+    return _publish.write_dashboard(ageing_backfill(spark, source_dir), work_dir(spark, "tables", source_tag(source_dir), "dashboard"))
+
+
 def grace_capture(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _publish.write_grace_table(s, cal, work_dir(spark, "tables", source_tag(source_dir), "grace"))
@@ -347,6 +352,11 @@ def snapshot_gap_fill(spark, source_dir) -> DataFrame:
     return _gaps.snapshot_gap_fill(s.snapshots, s.payments, fresh_dir(spark, "completed", source_tag(source_dir)))
 
 
+def customer_lookalikes(spark, source_dir) -> DataFrame:
+    s = Sources(spark, source_dir)
+    return _lookalikes.customer_lookalikes(s.contracts, s.snapshots)
+
+
 def source_validation(spark, source_dir) -> DataFrame:
     return _loaders.source_validation(Sources(spark, source_dir), fresh_dir(spark, "validated", source_tag(source_dir)))
 
@@ -412,6 +422,11 @@ def stream_credit_alerts(spark, source_dir) -> DataFrame:
     return _feeds.stream_credit_alerts(spark, _feed(spark, source_dir, "snapshots"), _place(spark, source_dir, "credit_alerts"))
 
 
+def stream_lapse_recoveries(spark, source_dir) -> DataFrame:
+    return _feeds.stream_lapse_recoveries(spark, _feed(spark, source_dir, "snapshots"), _feed(spark, source_dir, "payments"),
+                                          _place(spark, source_dir, "lapse_recoveries"))
+
+
 def delinquency_markov_projection(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _models.delinquency_markov_projection(s.snapshots, cal)

@@ -18,6 +18,7 @@ from leasebook.config import Calendar
 from leasebook.operators import status
 from leasebook.operators.grace import grace_capture
 from leasebook.plans.report import AGEING_COLUMNS, ageing_report, incentive_base, merge_grace
+from leasebook.plans.summaries import ageing_dashboard
 from leasebook.sources import Sources
 
 K = "contract_number"
@@ -151,6 +152,13 @@ def ageing_backfill(src: Sources, table_path: str, facts: DataFrame, months: lis
     return spark.read.schema(schema).parquet(table_path).select(*schema.fieldNames())
 
 
+def write_dashboard(history: DataFrame, table_path: str) -> DataFrame:
+    """Write the dashboard of all months in ``history`` in place of the one before."""
+    dashboard = ageing_dashboard(history)
+    dashboard.write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
+    return history.sparkSession.read.schema(dashboard.schema).parquet(table_path).select(*dashboard.columns)
+
+
 def write_grace_table(src: Sources, cal: Calendar, table_path: str) -> DataFrame:
     """Build the month's grace table, write it into a table partitioned by the
     window's last day, and return that month's rows."""

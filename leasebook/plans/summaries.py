@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leasebook.config import MAJOR_DELAY_PAID, MAJOR_DELAY_UNPAID, MINOR_DELAY, ONTIME, OWNER
+from leasebook.functions import money
+
 c = F.col
 
 
@@ -42,3 +45,33 @@ def incentive_cash_gap(ageing: DataFrame) -> DataFrame:
             .select("contract_number", "current_agent_id", "tm_name", "customer_district", "monthly_payment",
                     "payment_count", cash.alias("cash_booked"), "total_incentive_collection",
                     gap.alias("gap"), "current_payment_status", "final_collection_status"))
+
+
+_BUCKETS = {"ontime": ONTIME, "minor_delay": MINOR_DELAY, "late_paid": MAJOR_DELAY_PAID, "unpaid": MAJOR_DELAY_UNPAID}
+DASHBOARD_KEYS = ["report_reference_date", "level", "customer_state", "customer_district"]
+
+
+def ageing_dashboard(history: DataFrame) -> DataFrame:
+    """Delay buckets, ownership and incentive collection of every reported month for the portfolio, each state and
+    each district, with the change in the unpaid share since the month before.
+
+    Rows are first reduced to one per month, district and contract, then to one per group and contract, so counting
+    distinct contracts needs no list of them.
+    """
+    flags = {**{name: c("final_collection_status") == label for name, label in _BUCKETS.items()}, "owners": c("own_status") == OWNER}
+    state, district, none = c("customer_state"), c("customer_district"), F.lit(None).cast("string")
+    levels = F.array(*(F.struct(F.lit(name).alias("level"), x.alias("customer_state"), y.alias("customer_district"))
+                       for name, x, y in (("portfolio", none, none), ("state", state, none), ("district", state, district))))
+    once = lambda df, keys, of: df.groupBy(*keys, "contract_number").agg(
+        *(F.max(of(name)).alias(name) for name in flags), F.sum("total_incentive_collection").alias("total_incentive_collection"))
+    per_contract = once(history, ["report_reference_date", "customer_state", "customer_district"], lambda name: F.coalesce(flags[name], F.lit(False)))
+    grouped = once(per_contract.select("report_reference_date", "contract_number", *flags, "total_incentive_collection", F.inline(levels)),
+                   DASHBOARD_KEYS, c)
+    totals = grouped.groupBy(*DASHBOARD_KEYS).agg(
+        F.count(F.lit(1)).alias("contracts"), *(F.count_if(name).alias(name) for name in flags),
+        money(F.coalesce(F.sum("total_incentive_collection"), F.lit(0))).alias("incentive_collection"))
+    by_month = Window.partitionBy("level", "customer_state", "customer_district").orderBy("report_reference_date")
+    # Reference dates are the same day of each month.
+    follows = F.lag("report_reference_date").over(by_month) == F.add_months("report_reference_date", -1)
+    share = totals.withColumn("unpaid_share", c("unpaid") / c("contracts"))
+    return share.withColumn("unpaid_change", F.when(follows, c("unpaid_share") - F.lag("unpaid_share").over(by_month)))

@@ -31,7 +31,8 @@ RUN_ONLY = ["ageing_report", "ageing_report_staged", "incentive_base", "repaymen
             "approx_distinct_payers", "approx_deficit_quantiles", "heavy_hitter_contracts", "payment_audit_sample",
             "device_reuse_components", "delinquency_markov_projection", "collections_forecast",
             "payment_anomaly_flags", "stream_credit_alerts", "stream_current_state", "month_end_close",
-            "payment_facts_load", "incentive_true_up", "repossession_outcomes", "reversal_matching"]
+            "payment_facts_load", "incentive_true_up", "repossession_outcomes", "reversal_matching",
+            "customer_lookalikes"]
 
 
 @pytest.fixture(scope="module")
