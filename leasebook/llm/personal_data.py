@@ -26,17 +26,22 @@ STRICT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Wider patterns; what they match counts if the classifier says so.
+_HEX = "[0-9A-Fa-f]{1,4}"
+#: Wider patterns; what they match counts if the classifier says so: spelt-out email addresses, IPv6 addresses, card
+#: numbers with other signs between the groups, and phone numbers as written inside a country.
 LOOSE = {
     "email": r"(?i)\b[a-z0-9][a-z0-9._-]{0,63} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?: ?[\[(]dot[\])] ?[a-z0-9-]{2,63}){1,4}\b",
-    "phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9]|[.-][0-9])",
+    "ip": rf"(?<![0-9A-Za-z:.])(?=[A-Fa-f:]{{0,38}}[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:{_HEX}(?::{_HEX}){{0,6}})?)"
+          r"(?![0-9A-Za-z:])",
+    "card": r"(?<![0-9])[0-9]{4}(?:(?:[./_\u00A0\u2007\u2009\u202F\u2010-\u2014]| [ -]{1,2})[0-9]{4,6}){2,4}(?![0-9])",
+    "phone": r"(?<![0-9+.-])(?:\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|\(?0[0-9]{1,4}\)?(?:[ ./-]{1,2}[0-9]{2,8}){1,5})(?![0-9]|[.-][0-9])",
 }
 #: Endings, number blocks, issuer digits and address blocks that real values have.
 GAZETTEER = {
     "email": r"(?i)[.)\] ](com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
-    "ip": r"^(?!0+\.|127\.|22[4-9]\.|2[3-5][0-9]\.)",
+    "ip": r"(?i)^(?:(?!0+\.|127\.|22[4-9]\.|2[3-5][0-9]\.)[0-9]+\.|(?:[23][0-9a-f]{3}|fe80|f[cd][0-9a-f]{2}):)",
     "card": r"^(4|5[1-5]|2[2-7]|3[47]|6)",
-    "phone": r"^(\+|\(?[2-9][0-9]{2})",
+    "phone": r"^(\+[1-9]|\(?[2-9][0-9]{2}|\(?0[1-9])",
 }
 CONTEXT = {
     "email": r"(?i)\b(e-?mail|mail|contact|write|reach)\b",
@@ -87,13 +92,13 @@ def candidates(docs: DataFrame) -> DataFrame:
     Positions count code points.  A loose span that overlaps a strict one is left out.
     """
     patterns = [(kind, p, strict) for group, strict in ((STRICT, True), (LOOSE, False)) for kind, p in group.items()]
-    found = [docs.select("key", F.explode(_matches(c("text"), *pattern)).alias("m")) for pattern in patterns]
+    found = F.filter(F.array(*(_matches(c("text"), *pattern) for pattern in patterns)), lambda matches: matches.isNotNull())
     # Equal rows have equal keys and give the same spans: one set is enough.
-    hits = reduce(DataFrame.union, found).select("key", "m.*").distinct()
+    hits = docs.select("key", F.explode(F.flatten(found)).alias("m")).select("key", "m.*").distinct()
     run = Window.partitionBy("key", "kind", "strict").orderBy("i")
     end = F.sum(c("gap") + F.length("value")).over(run)
     placed = (hits.withColumn("end", end).withColumn("start", c("end") - F.length("value"))
-              .where(~c("strict") | _valid(c("kind"), c("value"))))
+              .where(_valid(c("kind"), c("value")) | (~c("strict") & (c("kind") == "ip"))))
     row = Window.partitionBy("key").orderBy("start", "end")
     last = F.max(F.when(c("strict"), c("end"))).over(row.rowsBetween(Window.unboundedPreceding, -1))
     following = F.min(F.when(c("strict"), c("start"))).over(row.rowsBetween(1, Window.unboundedFollowing))

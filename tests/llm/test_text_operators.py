@@ -293,3 +293,18 @@ def test_personal_data(spark, docs, nothing):
     spans = defaultdict(str, {row["doc_id"]: row["spans"] for row in got})
     assert spans[4] == "phone:0:17,phone:24:36,phone:40:54" and spans[6].startswith("email:9:")
     assert personal_data(nothing).count() == 0 and personal_data(docs).count() == docs.count()
+
+
+def test_the_classifier_decides_on_doubtful_spans(spark):
+    """Every kind has a doubtful value that counts and one that does not.  All values are made up."""
+    real = {"email": "write an email to ann [at] mill [dot] com", "ip": "the host 2001:db8::17 answered", "card": "paid by card 4111.1111.1111.1111 today",
+            "phone": "call our phone 020 7946 0958 now"}
+    false = {"email": "release x1 [at] serial [dot] zzz", "ip": "version 1::2 of the part", "card": "serial 9111.1111.1111.1110 of the order",
+             "phone": "serial 00 11 22 33 44 of the order"}
+    sure = ["email ann@mill.com", "from host 8.8.4.4", "credit card 4111 1111 1111 1111", "phone +44 20 7946 0958"]
+    wrong = ["release a@b.zzz", "version 0.0.1.2", "serial 9111 1111 1111 1110", "order +0 00 11 22 33 44"]
+    texts = [*real.values(), *false.values(), "phone 06 12 34 56 78", "card 4111\u20131111\u20131111\u20131111"] + (sure + wrong) * 12
+    found = {r["doc_id"]: r["spans"] for r in personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i].split(":")[0] for i in range(4)] == list(real)
+    assert [found[i] for i in range(4, 8)] == [""] * 4
+    assert found[8] == "phone:6:20" and found[9] == "card:5:24"
