@@ -37,6 +37,10 @@ def repossession_outcomes(snapshots: DataFrame, payments: DataFrame) -> DataFram
             .groupBy(K).agg(money(F.sum("_cash")).alias("cash_after")))
     holders = (snapshots.where(c("system_id").isNotNull()).groupBy("system_id", c(K).alias("_holder"))
                .agg(F.min("report_date").alias("_from")))
+    # Of the contracts that got a device on the same date, the first by number can be the next holder, or the second
+    # if the first is the repossessed one.  So a device number shared by very many contracts brings two rows a date.
+    by_number = F.row_number().over(Window.partitionBy("system_id", "_from").orderBy("_holder"))
+    holders = holders.withColumn("_place", by_number).where("_place <= 2")
     reissued = (lost.select(K, "repossessed_on", "system_id").join(holders, "system_id")
                 .where((c("_holder") != c(K)) & (c("_from") > c("repossessed_on")))
                 .groupBy(K).agg(F.min(F.struct("_from", "_holder")).alias("_next")))
