@@ -7,9 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from leasebook.llm.ranked_search import ranked_search
+from leasebook.llm.queries import benchmark_search
+from leasebook.llm.ranked_search import RANKED_SEARCH_SQL, ranked_search
 from leasebook.llm.spelling_variants import near_pairs, spelling_variants
 from leasebook.llm.warc import Bundle, page_archives, read_archives, read_record, write_archives
+from tests.oracle import assert_same
 
 
 def table(df):
@@ -50,6 +52,10 @@ def test_ranked_search_equals_scoring_every_document(spark, docs, rows, nothing)
     assert ranked_search(nothing, bench).count() == ranked_search(docs, bench.where("item_id > 99")).count() == 0
 
 
+def test_benchmark_search_matches_sql(spark, sf_dir):
+    assert assert_same(benchmark_search(spark, sf_dir), RANKED_SEARCH_SQL, sf_dir) > 0
+
+
 def test_documents_without_an_id_rank_last_among_equals(spark):
     docs = spark.createDataFrame([(None, "red kite"), (7, "red kite"), (2, "red kite"), (3, "blue")], "doc_id long, text string")
     found = ranked_search(docs, spark.createDataFrame([(1, "kite")], "item_id long, text string"))
