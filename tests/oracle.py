@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("contracts", "snapshots", "payments", "forgiven", "grace")
+TABLES = ("contracts", "snapshots", "payments", "forgiven", "grace", "documents", "benchmark")
 
 
 def duck(sql: str, source_dir: str):

@@ -13,7 +13,7 @@ from leasebook.operators import models
 from leasebook.operators.payments import contract_month_facts as facts_of
 from leasebook.plans import publish
 from leasebook.plans.report import ageing_report
-from leasebook.schemas import GRACE_HISTORY, INPUTS
+from leasebook.schemas import GRACE_HISTORY, INPUTS, SNAPSHOTS
 from leasebook.sources import Sources, loaders
 from tests.oracle import duck
 
@@ -30,6 +30,14 @@ def test_risk_model_ranks_held_out_month(spark, sf_dir):
     assert scored.count() == scored.select("contract_number").distinct().count()
 
 
+def test_risk_without_history_is_one_half(spark, small_dir):
+    src, cal = Sources(spark, small_dir), Calendar()
+    only_m = src.snapshots.where(F.col("report_date") == F.lit(cal.month_end))
+    scored = models.delinquency_risk_model(only_m, src.payments, cal)
+    assert {r["risk"] for r in scored.select("risk").distinct().collect()} == {0.5}
+    assert models.delinquency_risk_model(only_m.where("false"), src.payments, cal).count() == 0
+
+
 def test_forecast_made_at_p_tracks_m(spark, sf_dir):
     src, cal = Sources(spark, sf_dir), Calendar()
     f = {r[0]: float(r[1]) for r in models.collections_forecast(src.payments, src.contracts, Calendar(cal.previous_end)).collect()}
@@ -55,6 +63,24 @@ def test_markov_shares_sum_to_one(spark, small_dir):
         assert len(shares) == 7 and abs(sum(shares) - 1) < 1e-9
 
 
+def test_markov_shares_follow_observed_moves(spark):
+    """Hand-worked: between two month ends two of five accounts fell behind and one recovered."""
+    def state(contract, day, deficit):
+        return {"contract_number": contract, "report_date": day, "loaded_at": dt.datetime(2025, 4, 1), "days_deficit": deficit,
+                "tenure": "12 months", "status": "ENABLED", "new_active_status": "Active"}
+
+    february, march = dt.date(2025, 2, 28), dt.date(2025, 3, 31)
+    moves = {"a": (10, 10), "b": (10, 10), "c": (10, -10), "d": (10, -10), "e": (-10, 10)}
+    rows = [state(k, day, deficit) for k, pair in moves.items() for day, deficit in zip((february, march), pair)]
+    shares = models.delinquency_markov_projection(spark.createDataFrame([tuple(r.get(f.name) for f in SNAPSHOTS) for r in rows], SNAPSHOTS), Calendar())
+    got = {(r["step"], round(r["share"], 9)) for r in shares.collect() if r["share"]}
+    good, want = 0.6, set()
+    for step in range(1, 7):  # two of four with credit keep it, the one without gets it back
+        good = good / 2 + (1 - good)
+        want |= {(step, round(good, 9)), (step, round(1 - good, 9))}
+    assert got == want
+
+
 def test_publish_replaces_only_its_month(spark, small_dir):
     src = Sources(spark, small_dir)
     table = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ageing")
