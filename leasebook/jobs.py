@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leasebook.config import DEFAULT_MONTH_END, DEFAULT_RUN_DATE, Calendar
 from leasebook.operators import allocation as _allocation
 from leasebook.operators import audits as _audits
+from leasebook.operators import cash_ranges as _cash_ranges
 from leasebook.operators import devices as _devices
 from leasebook.operators import gaps as _gaps
 from leasebook.operators import grace as _grace
@@ -37,6 +38,7 @@ from leasebook.sources import Sources
 from leasebook.sources import loaders as _loaders
 from leasebook.sources.storage import fresh_dir, source_tag, work_dir
 from leasebook.streaming import feeds as _feeds
+from leasebook.streaming import missed as _missed
 
 K = "contract_number"
 
@@ -427,6 +429,16 @@ def stream_lapse_recoveries(spark, source_dir) -> DataFrame:
                                           _place(spark, source_dir, "lapse_recoveries"))
 
 
+def stream_missed_payments(spark, source_dir) -> DataFrame:
+    return _missed.stream_missed_payments(spark, _feed(spark, source_dir, "payments"), Sources(spark, source_dir).snapshots,
+                                          Calendar(), _place(spark, source_dir, "missed_payments"))
+
+
+def cash_range(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _cash_ranges.cash_range(s.payments, s.snapshots, s.contracts, cal)
+
+
 def delinquency_markov_projection(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _models.delinquency_markov_projection(s.snapshots, cal)
