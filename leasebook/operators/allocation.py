@@ -14,29 +14,22 @@ c = F.col
 
 
 def _running_cash(pays: DataFrame) -> DataFrame:
-    """Running cash and its running maximum per contract, in payment order.
+    """The highest running cash per contract by each of its paid days, and by
+    the day before.
 
-    A contract with very many payments would be ordered by one task if its
-    whole history were one window.  Instead the history is cut into
-    per-day chunks: chunk totals and chunk maxima are prefix-summed over the
-    contract's days (one small row per day), and the running values inside a
-    chunk are computed per (contract, day).
+    Only a day's total and its highest point within the day matter for the day
+    an instalment was settled.  Both come from windows over (contract, day), so
+    a contract with very many payments is ordered day by day and then by one
+    small row per day, never as a whole.
     """
-    p = pays.withColumn("_day", F.to_date("payment_date"))
-    inner = Window.partitionBy(K, "_day").orderBy("payment_date", "transaction_id")
-    p = (p.withColumn("_r", F.sum("amount").over(inner.rowsBetween(Window.unboundedPreceding, 0)))
-          .withColumn("_rmax", F.max("_r").over(inner.rowsBetween(Window.unboundedPreceding, 0))))
-    days = p.groupBy(K, "_day").agg(F.sum("amount").alias("_tot"), F.max("_r").alias("_peak"))
-    across = Window.partitionBy(K).orderBy("_day")
-    days = (days.withColumn("_off", F.coalesce(F.sum("_tot").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-                                               F.lit(0)))
-            .withColumn("_prior_max", F.max(c("_off") + c("_peak")).over(across.rowsBetween(Window.unboundedPreceding, -1))))
-    j = p.join(days.select(K, "_day", "_off", "_prior_max"), [K, "_day"])
-    # ``greatest`` skips NULLs: on a contract's first day there is no prior maximum.
-    best = F.greatest(c("_off") + c("_rmax"), c("_prior_max"))
-    earlier_today = F.max(c("_off") + c("_rmax")).over(inner.rowsBetween(Window.unboundedPreceding, -1))
-    return j.select(K, "payment_date", "transaction_id", best.alias("_best"),
-                    F.greatest(earlier_today, c("_prior_max")).alias("_best_before"))
+    within = Window.partitionBy(K, "_day").orderBy("payment_date", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    days = (pays.withColumn("_day", F.to_date("payment_date")).withColumn("_run", F.sum("amount").over(within))
+            .groupBy(K, "_day").agg(F.sum("amount").alias("_total"), F.max("_run").alias("_peak")))
+    before = Window.partitionBy(K).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_peak", c("_peak") + F.coalesce(F.sum("_total").over(before), F.lit(0)))
+    best_before = F.max("_peak").over(before)
+    # ``greatest`` skips NULLs: on a contract's first day there is no earlier peak.
+    return days.select(K, "_day", F.greatest("_peak", best_before).alias("_best"), best_before.alias("_best_before"))
 
 
 def payment_allocation_waterfall(snapshots: DataFrame, payments: DataFrame, cal: Calendar) -> DataFrame:
@@ -59,7 +52,7 @@ def payment_allocation_waterfall(snapshots: DataFrame, payments: DataFrame, cal:
              .withColumn("_from", F.coalesce(covered(c("_best_before")), F.lit(0)) + 1)
              .where(c("_to") >= c("_from")))
     settled = steps.select(K, F.explode(F.sequence("_from", "_to")).alias("instalment"),
-                           F.to_date("payment_date").alias("settled_on"))
+                           c("_day").alias("settled_on"))
     schedule = st.where(c("_n") >= 1).select(K, "created_date", F.explode(F.sequence(F.lit(1), c("_n"))).alias("instalment"))
     due_on = F.date_add(c("created_date"), ((c("instalment") - 1) * cal.cycle_days).cast("int"))
     return (schedule.withColumn("due_on", due_on).join(settled, [K, "instalment"], "left")
