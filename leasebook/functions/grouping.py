@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int, rank_col: str = "rank",
+def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int | Column, rank_col: str = "rank",
                     salt_buckets: int = 64, salt_col: str = "contract_number") -> DataFrame:
     """The first ``k`` rows of every group under ``order_cols``, with their rank.
+    ``k`` may be a column that is constant within a group.
 
     A group that holds a large share of all rows would be sorted by one task
     if ranked directly.  The rows are first ranked inside ``salt_buckets``

@@ -29,6 +29,7 @@ from leasebook.operators import recoveries as _recoveries
 from leasebook.operators import schedule as _schedule
 from leasebook.operators import sketches as _sketches
 from leasebook.operators import survival as _survival
+from leasebook.operators import visits as _visits
 from leasebook.plans import closing as _closing
 from leasebook.plans import facts as _facts
 from leasebook.plans import publish as _publish
@@ -439,6 +440,11 @@ def cash_range(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     return _cash_ranges.cash_range(s.payments, s.snapshots, s.contracts, cal)
 
 
+def visit_plan(spark, source_dir, month_end=DEFAULT_MONTH_END, limit: int = 10) -> DataFrame:
+    s, cal = _open(spark, source_dir, month_end)
+    return _visits.visit_plan(s.snapshots, s.contracts, cal, limit)
+
+
 def delinquency_markov_projection(spark, source_dir, month_end=DEFAULT_MONTH_END) -> DataFrame:
     s, cal = _open(spark, source_dir, month_end)
     return _models.delinquency_markov_projection(s.snapshots, cal)

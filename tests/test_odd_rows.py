@@ -32,7 +32,7 @@ RUN_ONLY = ["ageing_report", "ageing_report_staged", "incentive_base", "repaymen
             "device_reuse_components", "delinquency_markov_projection", "collections_forecast",
             "payment_anomaly_flags", "stream_credit_alerts", "stream_current_state", "month_end_close",
             "payment_facts_load", "incentive_true_up", "repossession_outcomes", "reversal_matching",
-            "customer_lookalikes", "cash_range"]
+            "customer_lookalikes", "cash_range", "visit_plan"]
 
 
 @pytest.fixture(scope="module")
