@@ -65,17 +65,17 @@ def _bids(waiting: DataFrame, lies_in: DataFrame, serves: DataFrame, held: DataF
                     F.lit(turn).alias("turn")))
 
 
-def assign_visits(values: DataFrame, contracts: DataFrame, limit: int, step: float = 0.04) -> DataFrame:
+def assign_visits(values: DataFrame, contracts: DataFrame, limit: int, step: float = 0.04, spare: float = 0.01) -> DataFrame:
     """Agents for the contracts in ``values`` (contract_number and a positive value).
 
     An auction: waiting contracts bid for their cheapest agent, or one about as
     cheap, and each agent keeps its ``limit`` highest bids.  A full agent's
     price is the lowest bid it keeps.  A contract bids up to its second choice's
     price and ``step`` of its own value, and gives up once every agent costs
-    more than it is worth.  The kept contracts are then worth at least
-    1 / (1 + step) of the best possible plan.  Where agents have room this takes a
-    few turns, in crowded districts about 1 / step for each level of values.  Every turn is written under the
-    checkpoint folder, which cuts the lineage.
+    more than it is worth.  The auction ends when the contracts still bidding
+    are worth no more than ``spare`` of those kept.  The kept ones are then worth
+    at least 1 / (1 + step + spare) of the best possible plan.  Every turn is
+    written under the checkpoint folder, which cuts the lineage.
     """
     spark, root = values.sparkSession, fresh_dir(values.sparkSession, "visits")
 
@@ -88,12 +88,13 @@ def assign_visits(values: DataFrame, contracts: DataFrame, limit: int, step: flo
     lies_in, serves = stored(lies_in.join(values, K, "left_semi"), "lies-in"), stored(serves, "serves")
     values = stored(_contenders(values, lies_in, serves, limit), "contenders")
     held = spark.createDataFrame([], f"{K} string, {AGENT} string, value double, bid double, turn int")
+    worth = F.coalesce(F.sum("value"), F.lit(0.0))
     for turn in count():
-        bids = _bids(values.join(held, K, "left_anti"), lies_in, serves, held, limit, step, turn)
+        bids = stored(_bids(values.join(held, K, "left_anti"), lies_in, serves, held, limit, step, turn), f"bids-{turn:04d}")
+        if bids.agg(worth).first()[0] <= spare * held.agg(worth).first()[0]:
+            return held.select(K, AGENT)
         kept = top_k_per_group(held.unionByName(bids), [AGENT], [c("bid").desc(), K], limit)
         held = stored(kept.select(*held.columns), f"turn-{turn:04d}")
-        if not held.where(c("turn") == turn).head(1):
-            return held.select(K, AGENT)
 
 
 def visit_plan(snapshots: DataFrame, contracts: DataFrame, cal: Calendar, limit: int = 10) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from leasebook import jobs
 from leasebook.config import Calendar
+from leasebook.operators.models import payment_anomaly_flags
 from leasebook.operators.payments import payment_summary
 from leasebook.operators.recoveries import repossession_outcomes, reversal_matching
 from leasebook.plans.facts import payment_facts_load
+from leasebook.plans.report import ageing_report
+from leasebook.plans.summaries import agent_incentive_payout
 from leasebook.schemas import PAYMENTS, SNAPSHOTS
 from leasebook.sources import Sources
 
@@ -99,6 +102,21 @@ def test_true_up_is_the_change_since_the_close(spark, small_dir):
     rows = jobs.incentive_true_up(spark, small_dir).collect()
     assert {(r.current_agent_id, r.tm_name): r.current_collection for r in rows if r.current_collection} == {k: v for k, v in now.items() if v}
     assert all(r.true_up == r.current_collection - r.closed_collection for r in rows)
+    src, cal, close = Sources(spark, small_dir), Calendar(), "2025-04-06"
+    then = agent_incentive_payout(ageing_report(src.snapshots.where(F.col("loaded_at") < close), src.contracts,
+                                                src.payments.where(F.col("posted_at") < close), src.forgiven,
+                                                src.grace_of(cal.month_end), cal)).collect()
+    assert ({(r.current_agent_id, r.tm_name): r.closed_collection for r in rows if r.closed_collection}
+            == {(r.current_agent_id, r.tm_name): r.incentive_collection for r in then if r.incentive_collection})
+
+
+def test_a_rare_channel_is_flagged(spark):
+    """Ninety made-up payments by one channel make a single one by another stand out."""
+    rows = [payment(n, 5, D(2025, 3, 1 + n % 28)) | {"channel": "card" if n == 7 else "mobile"} for n in range(90)]
+    snapshots = table(spark, SNAPSHOTS, [{"contract_number": "A", "report_date": D(2025, 3, 31), "monthly_payment": Decimal(5),
+                                          "loaded_at": dt.datetime(2025, 4, 1)}])
+    found = payment_anomaly_flags(table(spark, PAYMENTS, rows), snapshots).collect()
+    assert [(r.transaction_id, r.reasons) for r in found] == [(7, ["channel"])]
 
 
 def test_reversals_reach_back_over_days_without_payments(spark):

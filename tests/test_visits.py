@@ -62,7 +62,7 @@ def test_crowded_districts(spark, seed):
     values = {f"c{i}": pick.choice([10, 25, 25, 90]) for i in range(30)}
     contracts = spark.createDataFrame(rows, "contract_number string, current_agent_id string, customer_district string, agent_district string")
     plan = assign_visits(spark.createDataFrame(list(values.items()), "contract_number string, value long"), contracts, 4, step=0.25)
-    check([tuple(r) for r in plan.collect()], values, allowed_agents(rows), 4, 0.8)
+    check([tuple(r) for r in plan.collect()], values, allowed_agents(rows), 4, 1 / 1.26)
 
 
 def test_plan_of_the_month_covers_most_arrears(spark, sf_dir):
