@@ -71,7 +71,8 @@ def near_pairs(prints: DataFrame, bits: int = 2) -> DataFrame:
     Two grid points up to two steps apart have a point within one step of
     both.  So each fingerprint goes to its own point and to those one step
     away, 33 at most, and meets there all that it can link with.  A pair may
-    come out more than once.
+    come out more than once.  These rows are many times the fingerprints that
+    their size is guessed from, so they are never broadcast.
     """
     if bits not in (1, 2):
         raise ValueError("the grid join reaches one or two bits")
@@ -83,7 +84,7 @@ def near_pairs(prints: DataFrame, bits: int = 2) -> DataFrame:
     cells = (prints.select("fingerprint").distinct().withColumn("point", segment_counts(c("fingerprint")))
              .select("fingerprint", F.explode(F.array(*steps)).alias("cell")).where(c("cell").isNotNull()))
     a, b = (cells.select("cell", c("fingerprint").alias(x)) for x in "ab")
-    return (a.join(b, "cell").where((c("a") < c("b")) & (F.bit_count(c("a").bitwiseXOR(c("b"))) <= bits))
+    return (a.join(b.hint("merge"), "cell").where((c("a") < c("b")) & (F.bit_count(c("a").bitwiseXOR(c("b"))) <= bits))
             .select("a", "b"))
 
 

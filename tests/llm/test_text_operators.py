@@ -114,6 +114,12 @@ def test_near_pairs_miss_nothing(spark):
     assert table(found) == Counter((a, b) for a in values for b in values if a < b and apart(a, b) <= 2)
 
 
+def test_cells_of_fingerprints_are_never_broadcast(spark):
+    """A fingerprint lies in up to 33 cells, and few fingerprints look small enough to broadcast."""
+    prints = spark.createDataFrame([(1,), (3,), (-9,)], "fingerprint long")
+    assert "BroadcastHashJoin" not in near_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_languages_on_texts_not_learned_from(docs, rows, nothing):
     learned = learn_languages(docs.where("doc_id % 4 != 2"))
     found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in detect_languages(docs, learned).collect()}
