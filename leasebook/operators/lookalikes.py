@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,16 @@ def customer_names(contracts: DataFrame, snapshots: DataFrame) -> DataFrame:
     return named.join(snapshots.dropna(subset=[CLIENT]).select(K, CLIENT).distinct(), K).select(CLIENT, PLACE, "name").distinct()
 
 
-def _less_one(text: Column) -> Column:
-    """The text itself and what is left of it without each of its letters."""
-    return F.transform(F.sequence(F.lit(0), F.length(text)),
-                       lambda i: F.when(i == 0, text).otherwise(F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, F.length(text)))))
+def _less_one(text: Column, start: Column, made: Callable[[Column], Column] = lambda left: left) -> Column:
+    """What is left of the text without each of its letters from number ``start`` on, passed through ``made``.  Number
+    0 leaves the text whole."""
+    return F.transform(F.sequence(start, F.greatest(start, F.length(text))),
+                       lambda i: made(F.when(i == 0, text).otherwise(F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, F.length(text))))))
+
+
+def _less_two(text: Column) -> Column:
+    """Hashes of the text and of what is left of it without any one or two letters."""
+    return F.array_distinct(F.flatten(F.transform(_less_one(text, F.lit(0)), lambda left, i: _less_one(left, i, F.xxhash64))))
 
 
 def _third(text: Column, length: Column, number: Column, shift: Column) -> Column:
@@ -41,19 +49,19 @@ def near_names(names: DataFrame) -> DataFrame:
     """Pairs (name, other) of one district that are at most two edits apart, with the number of edits; both ways round.
 
     Two such names leave the same text after at most two deletions each, so they meet on it.  In long names, of which
-    that would leave too many texts, one third at least is unchanged and moved by two letters at most.
+    that would leave too many texts, one third at least is unchanged and moved by two letters at most.  These keys are
+    many times the names that their size is guessed from, so they are never broadcast.
     """
     size = F.length("name")
-    left = F.array_distinct(F.flatten(F.transform(_less_one(c("name")), _less_one)))
-    short = names.where(size <= LONG + EDITS).select(PLACE, "name", F.explode(F.transform(left, lambda text: F.xxhash64(text))).alias("key"))
+    short = names.where(size <= LONG + EDITS).select(PLACE, "name", F.explode(_less_two(c("name"))).alias("key"))
     long = names.where(size >= LONG - EDITS)
     own = F.transform(F.sequence(F.lit(0), F.lit(2)), lambda i: _third(c("name"), size, i, F.lit(0)))
     moved = F.transform(F.sequence(F.lit(0), F.lit(74)), lambda i: _third(
         c("name"), size + (i % 5) - 2, F.floor(i / 25).cast("int"), (F.floor(i / 5) % 5).cast("int") - 2))
     other = c("name").alias("other")
-    meet = (short.join(short.select(PLACE, other, "key"), [PLACE, "key"])
+    meet = (short.join(short.select(PLACE, other, "key").hint("merge"), [PLACE, "key"])
             .unionByName(long.select(PLACE, "name", F.explode(moved).alias("key"))
-                         .join(long.select(PLACE, other, F.explode(own).alias("key")), [PLACE, "key"])))
+                         .join(long.select(PLACE, other, F.explode(own).alias("key")).hint("merge"), [PLACE, "key"])))
     return (meet.where("name <> other").select(PLACE, "name", "other").distinct()
             .withColumn("edits", F.levenshtein("name", "other", EDITS)).where("edits >= 0"))
 

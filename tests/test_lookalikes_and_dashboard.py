@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from leasebook import jobs
-from leasebook.operators.lookalikes import customer_lookalikes
+from leasebook.operators.lookalikes import customer_lookalikes, near_names
 from leasebook.plans.summaries import ageing_dashboard
 from leasebook.sources import Sources
 
@@ -66,6 +66,12 @@ def test_lookalikes_equal_comparing_all_names(spark):
     assert Counter(map(tuple, found.collect())) == want and {n for _, _, n, _ in want} == {0, 1, 2}
 
 
+def test_keys_of_names_are_never_broadcast(spark):
+    """A name has hundreds of keys, and few names look small enough to broadcast."""
+    names = spark.createDataFrame([("north", "ana bé"), ("north", "ana be"), ("north", "x" * 45)], "customer_district string, name string")
+    assert "BroadcastHashJoin" not in near_names(names)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lookalikes_in_the_sample(spark, small_dir):
     src = Sources(spark, small_dir)
     contracts = src.contracts.select("contract_number", "first_name", "last_name", "customer_district").distinct().collect()
