@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from leasebook import jobs
 from leasebook.config import DEFAULT_MONTH_END
 from leasebook.operators.visits import assign_visits
 from leasebook.sources import Sources, latest_state
+from leasebook.sources.storage import work_dir
 
 
 def allowed_agents(rows):
@@ -65,6 +67,18 @@ def test_crowded_districts(spark, seed):
     check([tuple(r) for r in plan.collect()], values, allowed_agents(rows), 4, 1 / 1.26)
 
 
+def test_many_rivals_for_few_agents_settle_in_a_few_turns(spark):
+    """Made-up contracts of about equal value.  Some may also go to an agent of the other district."""
+    rows = [(f"c{i}", f"a{i % 4}", "north" if i % 3 else "south", "north" if i % 4 < 3 else "south") for i in range(300)]
+    values = {f"c{i}": 1000 + i for i in range(300)}
+    contracts = spark.createDataFrame(rows, "contract_number string, current_agent_id string, customer_district string, agent_district string")
+    before = set(Path(work_dir(spark, "visits").removeprefix("file:")).glob("run-*"))
+    plan = assign_visits(spark.createDataFrame(list(values.items()), "contract_number string, value long"), contracts, 5)
+    check([tuple(r) for r in plan.collect()], values, allowed_agents(rows), 5, 0.95)
+    run, = set(Path(work_dir(spark, "visits").removeprefix("file:")).glob("run-*")) - before
+    assert len(list(run.glob("turn-*"))) <= 6
+
+
 def test_plan_of_the_month_covers_most_arrears(spark, sf_dir):
     plan = jobs.visit_plan(spark, sf_dir).collect()
     src = Sources(spark, sf_dir)
