@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leasebook.config import OUTRIGHT, Calendar
 from leasebook.functions import cycles_elapsed, day_after, is_cash, label_is_not
-from leasebook.sources import distinct_transactions, latest_state
+from leasebook.sources import latest_state
 
 K = "contract_number"
 c = F.col
@@ -15,16 +15,22 @@ c = F.col
 
 def _running_cash(pays: DataFrame) -> DataFrame:
     """The highest running cash per contract by each of its paid days, and by
-    the day before.
+    the day before.  Equal rows of ``pays`` count once.
 
     Only a day's total and its highest point within the day matter for the day
     an instalment was settled.  Both come from windows over (contract, day), so
     a contract with very many payments is ordered day by day and then by one
-    small row per day, never as a whole.
+    small row per day, never as a whole.  Equal rows meet there as well: one
+    sort serves to drop them, to add up the cash and to find the day's last row,
+    which has both figures.  A task holds its payments once.
     """
-    within = Window.partitionBy(K, "_day").orderBy("payment_date", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
-    days = (pays.withColumn("_day", F.to_date("payment_date")).withColumn("_run", F.sum("amount").over(within))
-            .groupBy(K, "_day").agg(F.sum("amount").alias("_total"), F.max("_run").alias("_peak")))
+    day = Window.partitionBy(K, "_day").orderBy("payment_date", "transaction_id", "amount")
+    so_far = day.rowsBetween(Window.unboundedPreceding, 0)
+    row = F.struct("payment_date", "transaction_id", "amount")
+    days = (pays.withColumn("_day", F.to_date("payment_date"))
+            .withColumns({"_copy": row.eqNullSafe(F.lag(row).over(day)), "_last": F.lead(F.lit(True)).over(day).isNull()})
+            .withColumn("_total", F.sum(F.when(~c("_copy"), c("amount"))).over(so_far))
+            .withColumn("_peak", F.max("_total").over(so_far)).where("_last").select(K, "_day", "_total", "_peak"))
     before = Window.partitionBy(K).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_peak", c("_peak") + F.coalesce(F.sum("_total").over(before), F.lit(0)))
     best_before = F.max("_peak").over(before)
@@ -41,8 +47,8 @@ def payment_allocation_waterfall(snapshots: DataFrame, payments: DataFrame, cal:
           .select(K, "created_date", "monthly_payment",
                   F.least(c("ltoperiod"), cycles_elapsed("created_date", cal.month_end, cal.cycle_days) + 1).alias("_n")))
     cutoff = day_after(cal.month_end)
-    pays = distinct_transactions(payments.where(is_cash() & c("amount").isNotNull() & (c("payment_date") < cutoff)),
-                                 "transaction_id", K, "payment_date", "amount").join(st.select(K), K, "left_semi")
+    pays = (payments.where(is_cash() & c("amount").isNotNull() & (c("payment_date") < cutoff))
+            .select("transaction_id", K, "payment_date", "amount"))
     run = _running_cash(pays).join(st.select(K, "monthly_payment", "_n"), K)
     # Whole cents divide without rounding: an instalment short of one cent is not covered.
     cents = lambda col: (col * 100).cast("long")

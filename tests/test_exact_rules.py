@@ -42,6 +42,17 @@ def test_an_instalment_short_of_a_cent_is_not_settled(spark):
         assert first["settled_on"] == settled
 
 
+def test_repeated_payments_count_once_without_a_table_of_all_transactions(spark):
+    """Made-up payments: a day's peak settles an instalment although the day ends below it."""
+    states = spark.createDataFrame([state(dt.date(2025, 3, 31))], SNAPSHOTS)
+    first, peak, back = (payment(n, dt.datetime(2025, 3, day, n), amount) for n, day, amount in
+                         ((1, 2, "20000.00"), (2, 5, "5000.00"), (3, 5, "-9000.00")))
+    for pays, settled in (([first, first, back], None), ([first, back, peak, first, peak], dt.date(2025, 3, 5))):
+        plan = payment_allocation_waterfall(states, spark.createDataFrame(pays, PAYMENTS), Calendar())
+        assert plan.where("instalment = 1").first()["settled_on"] == settled
+        assert "keys=[transaction_id" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
 def test_the_grace_window_does_not_depend_on_the_session_zone(spark, zone):
     states = spark.createDataFrame([state(dt.date(2025, 4, 5))], SNAPSHOTS)
