@@ -96,13 +96,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFra
     included.  Null texts and texts without words share fingerprint zero.
     Null ids take part and never name a component unless it has no other id.
     Documents with one fingerprint are joined as one, however many they are.
+    Tables with a row per fingerprint grow with the documents, so they are
+    never broadcast.
     """
     prints = saved(fingerprints(docs, shingle), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = classes.join(components(near_pairs(classes, bits)), c("fingerprint") == c("node"), "left").select(
+    groups = classes.join(components(near_pairs(classes, bits)).hint("merge"), c("fingerprint") == c("node"), "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     groups = saved(groups, "groups")
     smallest = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = groups.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = groups.join(smallest.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

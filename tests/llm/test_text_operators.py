@@ -120,6 +120,11 @@ def test_cells_of_fingerprints_are_never_broadcast(spark):
     assert "BroadcastHashJoin" not in near_pairs(prints)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_names_of_fingerprints_are_never_broadcast(docs):
+    """They grow with the documents."""
+    assert "BroadcastHashJoin" not in near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_languages_on_texts_not_learned_from(docs, rows, nothing):
     learned = learn_languages(docs.where("doc_id % 4 != 2"))
     found = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in detect_languages(docs, learned).collect()}
