@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from leasebook.operators import models
 from leasebook.operators.payments import contract_month_facts as facts_of
 from leasebook.plans import publish
 from leasebook.plans.report import ageing_report
-from leasebook.schemas import GRACE_HISTORY, INPUTS, SNAPSHOTS
+from leasebook.schemas import GRACE_HISTORY, INPUTS, PAYMENTS, SNAPSHOTS
 from leasebook.sources import Sources, loaders
 from tests.oracle import duck
 
@@ -93,6 +94,30 @@ def test_publish_replaces_only_its_month(spark, small_dir):
     assert all_rows.select("report_reference_date").distinct().count() == 2
 
 
+def test_risk_model_reads_each_input_once(spark, small_dir):
+    src, cal = Sources(spark, small_dir), Calendar()
+    assert _plan(models.risk_features(src.snapshots, src.payments, cal)).count("FileScan") == 2
+    # Scoring uses the stored features.
+    assert "FileScan" not in _plan(models.delinquency_risk_model(src.snapshots, src.payments, cal))
+
+
+def test_risk_features_follow_a_contract(spark):
+    """Hand-worked: a month without a state or payments in between breaks the label, not the history."""
+    loaded = dt.datetime(2025, 4, 1)
+
+    def table(rows, schema):
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
+
+    states = [{"contract_number": "a", "report_date": day, "loaded_at": loaded, "days_deficit": deficit, "tenure": "12 months",
+               "status": "ENABLED", "new_active_status": "Active"}
+              for day, deficit in ((dt.date(2024, 11, 30), 5), (dt.date(2025, 1, 31), 7), (dt.date(2025, 2, 28), -1))]
+    paid = [{"transaction_id": i, "contract_number": "a", "payment_date": dt.datetime(2024, month, 10), "amount": Decimal(10),
+             "payment_classification": "Repayment"} for i, month in enumerate((11, 12, 12))]
+    got = models.risk_features(table(states, SNAPSHOTS), table(paid, PAYMENTS), Calendar()).orderBy("report_date")
+    assert [tuple(r) for r in got.select("label", "f_prev_deficit", "f_payments_month", "f_since_payment").collect()] == [
+        (None, 5.0, 1.0, 20.0), (1.0, 5.0, 0.0, 52.0), (None, 7.0, 0.0, 80.0)]
+
+
 def test_loads_are_idempotent(spark, small_dir):
     src = Sources(spark, small_dir)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
