@@ -17,10 +17,11 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
-from string import ascii_letters
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from leasebook.sources.storage import fresh_dir
 #: Unicode white space.  A byte-level vocabulary never joins a character to white space on its right.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-LETTERS = frozenset(ascii_letters)
+#: A space inside or at the end of a longer gap, where the tokenizer does not cut.  Before any other space it does.
+INNER_SPACE = f"[{SPACE}] ([{SPACE}]|$)"
 KNOWN_PIECES, KNOWN_IDS = 1 << 19, 1 << 22
 TEXT_CHUNK = 1 << 22
 ROWS_PER_BATCH = 512
@@ -53,11 +55,11 @@ class Numbers(dict):
 class Encoder:
     """Encodes texts with a byte-level tokenizer file, each distinct piece once.
 
-    Texts are cut only before white space that follows another character,
-    where the tokenizer cuts as well, so the ids are those of the whole text.
-    Texts that contain a special token's string are encoded whole.  When there
-    are more than ``KNOWN_PIECES`` pieces or they hold more than ``KNOWN_IDS``
-    ids, those that came up only once are forgotten.
+    Texts are cut only at white space where the tokenizer cuts as well, so the
+    ids are those of the whole text.  Texts that contain a special token's
+    string are encoded whole.  When there are more than ``KNOWN_PIECES`` pieces
+    or they hold more than ``KNOWN_IDS`` ids, only those used most stay known,
+    up to half of either.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -65,47 +67,77 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Words of plain letters are never cut, so they go to the model at once, their space written as it is there.
+        self.uncut = Tokenizer(self.tokenizer.model)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        # Marks that no token joins to a letter before them: "word," is the ids of "word" and that of ",".
+        # Marks that no token joins to a letter before them: "word..." is the ids of "word" and those of "...".
         joined = {token[at + 1] for token in self.tokenizer.get_vocab() for at in range(len(token) - 1) if token[at] in ascii_letters}
-        self.marks = {mark: self.tokenizer.token_to_id(mark) for mark in ".,;:!?" if mark not in joined}
+        marks = "".join(mark for mark in punctuation if mark not in joined)
+        self.marked = re.compile(f"( ?[A-Za-z]+)([{re.escape(marks)}]+)" if marks else "(?!)")
         self.known, self.used = Numbers(), np.empty(0, np.int64)
         self.ids, self.starts, self.lengths = np.empty(0, self.dtype), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _forget(self) -> None:
-        kept = np.flatnonzero(self.used > 1)
-        if len(kept) > KNOWN_PIECES // 2 or self.lengths[kept].sum() > KNOWN_IDS // 2:
-            kept = kept[:0]
+        kept = np.argsort(-self.used, kind="stable")[:min(KNOWN_PIECES // 2, np.count_nonzero(self.used > 1))]
+        kept = np.sort(kept[np.cumsum(self.lengths[kept]) <= KNOWN_IDS // 2])
         pieces, self.known = list(self.known), Numbers()
         self.known.update((pieces[i], number) for number, i in enumerate(kept.tolist()))
         self.ids, self.lengths = self.ids[spans(self.starts[kept], self.lengths[kept])], self.lengths[kept]
         self.starts, self.used = np.cumsum(self.lengths) - self.lengths, 0 * self.lengths
 
+    def _add(self, numbers: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        self.starts[numbers], self.lengths[numbers] = len(self.ids) + np.cumsum(lengths) - lengths, lengths
+        self.ids = np.concatenate([self.ids, ids])
+
     def _learn(self) -> None:
         new, first = self.known.new, len(self.lengths)
-        # Words before a mark that were not known either join the new pieces.
-        before = {i: self.known[piece[:-1]] for i, piece in enumerate(new[:])
-                  if piece[-1] in self.marks and piece[-2:-1] in LETTERS}
-        plain = [piece for i, piece in enumerate(new) if i not in before]
-        encoded = (e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False))
-        found = [None if i in before else next(encoded) for i in range(len(new))]
-        for i, word in before.items():
-            ids = found[word - first] if word >= first else self.ids[self.starts[word]:][:self.lengths[word]].tolist()
-            found[i] = [*ids, self.marks[new[i][-1]]]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), self.dtype, int(lengths.sum()))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.ids, self.lengths = np.concatenate([self.ids, flat]), np.concatenate([self.lengths, lengths])
-        self.used = np.pad(self.used, (0, len(found)))
+        # Words and marks that were not known either join the new pieces.
+        marked = {i: (self.known[m[1]], self.known[m[2]]) for i, m in enumerate(map(self.marked.fullmatch, new[:])) if m}
+        self.starts, self.lengths = np.pad(self.starts, (0, len(new))), np.pad(self.lengths, (0, len(new)))
+        words, others = [], []
+        for i, piece in enumerate(new):
+            if i not in marked:
+                (words if piece.isascii() and piece[piece[0] == " ":].isalpha() else others).append(i)
+        for tokenizer, numbers, pieces in ((self.uncut, words, [new[i].replace(" ", "Ġ") for i in words]),
+                                           (self.tokenizer, others, [new[i] for i in others])):
+            found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self._add(np.array(numbers, np.int64) + first, lengths,
+                      np.fromiter(chain.from_iterable(found), self.dtype, lengths.sum()))
+        parts = np.array(list(marked.values()), np.int64).reshape(-1, 2)
+        self._add(np.array(list(marked), np.int64) + first, self.lengths[parts].sum(axis=1),
+                  self.ids[spans(self.starts[parts].ravel(), self.lengths[parts].ravel())])
+        self.used = np.pad(self.used, (0, len(new)))
         self.known.new = []
 
+    def _cut(self, texts: list[str]) -> tuple[list[list[str]], pa.Array]:
+        """The first pieces of each text, and the words that follow them, each after one space."""
+        inner = pc.match_substring_regex(pa.array(texts, pa.large_string()), INNER_SPACE).to_pylist()
+        first, rest = [], []
+        for text, uneven in zip(texts, inner):
+            whole = any(s in text for s in self.special)
+            head, space, tail = (text, "", "") if whole or uneven else text.partition(" ")
+            first.append(PIECES.findall(text) if uneven and not whole else [head] if head else [])
+            rest.append(tail if space else None)
+        return first, pc.split_pattern(pa.array(rest, pa.large_string()), " ")
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        cut = [[t] if any(s in t for s in self.special) else PIECES.findall(t) for t in texts]
         if len(self.known) > KNOWN_PIECES or len(self.ids) > KNOWN_IDS:
             self._forget()
-        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, sum(map(len, cut)))
+        first, rest = self._cut(texts)
+        n_first = np.fromiter(map(len, first), np.int64, len(first))
+        n_rest = pc.fill_null(pc.list_value_length(rest), 0).to_numpy().astype(np.int64)
+        # Each distinct word is looked up once.
+        words = rest.flatten().dictionary_encode()
+        numbers = np.fromiter((self.known[f" {word}"] for word in words.dictionary.to_numpy(zero_copy_only=False)),
+                              np.int64, len(words.dictionary))
+        pieces = n_first + n_rest
+        starts = np.cumsum(pieces) - pieces
+        which = np.empty(pieces.sum(), np.int64)
+        which[spans(starts, n_first)] = np.fromiter(map(self.known.__getitem__, chain.from_iterable(first)), np.int64, n_first.sum())
+        which[spans(starts + n_first, n_rest)] = numbers[words.indices.to_numpy()]
         if self.known.new:
             self._learn()
         self.used += np.bincount(which, minlength=len(self.used))
@@ -113,7 +145,7 @@ class Encoder:
         ends = np.cumsum(lengths)
         at = spans(self.starts[which], lengths)
         ends = np.concatenate([[0], ends])
-        return self.ids[at], np.diff(ends[np.concatenate([[0], np.cumsum([len(p) for p in cut])])])
+        return self.ids[at], np.diff(ends[np.concatenate([[0], np.cumsum(pieces)])])
 
 
 @lru_cache(1)

@@ -65,6 +65,17 @@ def test_token_encoder_keeps_its_ids_when_it_forgets(rows, tokenizers, monkeypat
         assert lengths.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
 
 
+def test_token_encoder_learns_words_apart_from_marks(tokenizers):
+    file = os.path.join(tokenizers, "byte_bpe_50k.json")
+    encoder, tokenizer = Encoder(file), Tokenizer.from_file(file)
+    # Made-up texts with uneven gaps and marks.
+    texts = ["a bend%%% bend!!! bend.", "", " ", "  ", "a  b", "a   b", "a \n b", "a\n  b ", " a's b' ", "é, x\u3000 \u3000y  ", "\n a"]
+    ids, lengths = encoder.encode(texts)
+    want = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ids.tolist() == sum(want, []) and lengths.tolist() == [len(w) for w in want]
+    assert " bend" in encoder.known
+
+
 def test_token_counts_equal_the_library(docs, rows, nothing, tokenizers):
     file = os.path.join(tokenizers, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
